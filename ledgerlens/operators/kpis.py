@@ -7,6 +7,7 @@ at most one row per month, year or department name, never over postings.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,12 @@ ON_TRACK = "🟢 On Track"
 TOLERANCE = Decimal("1.1")
 
 
+def year_range(year: int) -> Column:
+    """Date bounds of a calendar year as a filter that reaches the Parquet scan."""
+    col = F.col("transaction_date")
+    return (col >= F.lit(dt.date(year, 1, 1))) & (col < F.lit(dt.date(year + 1, 1, 1)))
+
+
 def small_sorted(df: DataFrame, *cols: str | Column) -> DataFrame:
     """Sort a result bounded by calendar periods or dimension rows in one task,
     avoiding the sampling job of a range-partitioned sort."""
@@ -87,9 +94,11 @@ def mom_growth(ledger: Ledger) -> DataFrame:
     )
 
 
-def debit_actuals(ledger: Ledger) -> DataFrame:
+def debit_actuals(ledger: Ledger, year: int | None = None) -> DataFrame:
     """DEBIT postings of any category summed per (department, account, year, month)."""
     p = ledger.postings
+    if year is not None:
+        p = p.where(year_range(year))
     return (
         p.where(F.col("transaction_date").isNotNull() & (side() == DEBIT))
         .groupBy(
@@ -110,23 +119,26 @@ def budget_status(actual: Column, budget: Column, over: str, slightly: str, on_t
     )
 
 
-def budget_lines(ledger: Ledger) -> DataFrame:
+def budget_lines(ledger: Ledger, year: int | None = None) -> DataFrame:
     """Budget rows with known department and account, their names and actual debits.
 
     Postings are aggregated to the four-part key first; the join to budgets then
-    moves one row per key, not one per posting.
+    moves one row per key, not one per posting. With ``year`` both sides are
+    filtered to that year before anything else (a date range on postings, which the
+    Parquet scan can use).
     """
     names = ledger.dim("departments").select("department_id", "department_name")
     accounts = ledger.dim("accounts").select("account_id", "account_name")
+    budgets = ledger.budgets if year is None else ledger.budgets.where(F.col("fiscal_year") == year)
     b = (
-        ledger.budgets.select(
+        budgets.select(
             "budget_id", "department_id", "account_id", "fiscal_year", "fiscal_month", "budget_amount"
         )
         .join(names, "department_id", "inner")
         .join(accounts, "account_id", "inner")
     )
     keys = ["department_id", "account_id", "fiscal_year", "fiscal_month"]
-    return b.join(debit_actuals(ledger), keys, "left").withColumn(
+    return b.join(debit_actuals(ledger, year), keys, "left").withColumn(
         "actual", F.coalesce(F.col("actual"), zero())
     )
 
