@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, float):
-        return round(v, 6) if not math.isnan(v) else "nan"
+        return float(f"{v:.10g}") if not math.isnan(v) else "nan"
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
