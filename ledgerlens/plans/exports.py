@@ -42,7 +42,9 @@ def publish(df: DataFrame, target: str, dataset: str) -> int:
 
 def read_published(spark: SparkSession, target: str, dataset: str) -> DataFrame:
     """The newest committed version of ``dataset``."""
-    marks = spark.read.schema("version string, row_count bigint").json(f"{target}/{dataset}/_current")
+    marks = spark.read.schema("version string, row_count bigint").option("recursiveFileLookup", "true").json(
+        f"{target}/{dataset}/_current"
+    )
     latest = marks.agg(F.max("version").alias("v")).collect()[0]["v"]
     if latest is None:
         raise FileNotFoundError(f"no committed version of {dataset} under {target}")

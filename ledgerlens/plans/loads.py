@@ -37,7 +37,7 @@ class LedgerStore:
     def committed(self) -> list[str]:
         """Ids of committed loads (a short list: one entry per run, not per row)."""
         try:
-            marks = self.spark.read.schema("load_id string").json(f"{self.root}/_commits")
+            marks = self.spark.read.schema("load_id string").option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
         except AnalysisException:
             return []
         return sorted(r["load_id"] for r in marks.select("load_id").distinct().collect())
@@ -251,7 +251,8 @@ def seed_sample_ledger(store: LedgerStore, ledger: Ledger, n: int, year: int = 2
     new_budgets.select(*BUDGET_COLUMNS).write.parquet(f"{staged}/budgets")
     p = store.spark.read.parquet(f"{staged}/postings")
     b = store.spark.read.parquet(f"{staged}/budgets")
-    found = violations(ledger.replace(postings=p, budgets=b)).limit(1).collect()
+    checked = violations(ledger.replace(postings=p, budgets=b))
+    found = checked.where(F.col("table_name").isin("postings", "budgets")).limit(1).collect()
     if found:
         raise ValueError(f"generated rows break a ledger rule: {found[0].asDict()}")
     store.commit({"postings": p, "budgets": b})

@@ -39,7 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root.rstrip("/")
+    return str(root).rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
