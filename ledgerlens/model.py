@@ -121,40 +121,62 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*declared.fieldNames())
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one ledger table from ``<location>/<name>.parquet`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(location, name)), name)
+def read_table(spark: SparkSession, location: str, name: str, check: bool = True) -> DataFrame:
+    """Read one ledger table from ``<location>/<name>.parquet`` with its declared schema.
+
+    With ``check`` the stored schema is compared first (a footer read) and a missing
+    or mistyped column is reported by name. Without it the declared schema is imposed
+    directly; a stored column of another type then fails when the scan runs.
+    """
+    path = table_path(location, name)
+    if check:
+        return conform(spark.read.parquet(path), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Ledger:
     """The five ledger tables as lazy DataFrames.
 
+    Tables may be given as DataFrames or as zero-argument loaders; a loader runs on
+    first use, so a query touching two tables never inspects the other three.
     Dimension tables are joined with a broadcast only after :meth:`bounded` has
     checked, in one small job, that they hold at most ``BROADCAST_MAX_ROWS`` rows;
     beyond that the planner's own size estimate and sort-merge joins take over.
     """
 
-    def __init__(self, postings: DataFrame, accounts: DataFrame, categories: DataFrame,
-                 departments: DataFrame, budgets: DataFrame):
-        self.postings = postings
-        self.accounts = accounts
-        self.categories = categories
-        self.departments = departments
-        self.budgets = budgets
+    _NAMES = ("postings", "accounts", "categories", "departments", "budgets")
+
+    def __init__(self, postings, accounts, categories, departments, budgets):
+        self._tables = dict(zip(self._NAMES, (postings, accounts, categories, departments, budgets)))
         self._small: dict[str, bool] = {}
 
+    def _get(self, name: str) -> DataFrame:
+        value = self._tables[name]
+        if not isinstance(value, DataFrame):
+            value = self._tables[name] = value()
+        return value
+
+    postings = property(lambda self: self._get("postings"))
+    accounts = property(lambda self: self._get("accounts"))
+    categories = property(lambda self: self._get("categories"))
+    departments = property(lambda self: self._get("departments"))
+    budgets = property(lambda self: self._get("budgets"))
+
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Ledger":
+        def loader(name: str):
+            return lambda: read_table(spark, location, name, check=False)
+
         return cls(
-            postings=read_table(spark, location, "postings"),
-            accounts=read_table(spark, location, "accounts"),
-            categories=read_table(spark, location, "transaction_categories"),
-            departments=read_table(spark, location, "departments"),
-            budgets=read_table(spark, location, "budgets"),
+            postings=loader("postings"),
+            accounts=loader("accounts"),
+            categories=loader("transaction_categories"),
+            departments=loader("departments"),
+            budgets=loader("budgets"),
         )
 
     def replace(self, **tables: DataFrame) -> "Ledger":
-        values = {k: getattr(self, k) for k in ("postings", "accounts", "categories", "departments", "budgets")}
+        values = dict(self._tables)
         values.update(tables)
         return Ledger(**values)
 
@@ -169,13 +191,26 @@ class Ledger:
 
     def bounded(self, *names: str) -> dict[str, bool]:
         """Whether each named dimension (``accounts``, ``categories``, ``departments``)
-        is small enough to broadcast. Unchecked names are counted together, each
-        scan stopping after ``BROADCAST_MAX_ROWS + 1`` rows."""
+        is small enough to broadcast.
+
+        Unchecked names are counted together in one job, each scan stopping after
+        ``BROADCAST_MAX_ROWS + 1`` rows. The answer is remembered for the session per
+        set of input files, so repeated queries over the same stored tables pay once.
+        """
         todo = [n for n in names if n not in self._small]
         if todo:
-            counts = bounded_counts({n: getattr(self, n) for n in todo}, BROADCAST_MAX_ROWS)
+            keys = {n: _files_key(getattr(self, n)) for n in todo}
+            unknown = [n for n in todo if keys[n] is None or keys[n] not in _CHECKED]
+            if unknown:
+                counts = bounded_counts({n: getattr(self, n) for n in unknown}, BROADCAST_MAX_ROWS)
+                for n in unknown:
+                    small = counts.get(n, 0) <= BROADCAST_MAX_ROWS
+                    if keys[n] is not None:
+                        _CHECKED[keys[n]] = small
+                    self._small[n] = small
             for n in todo:
-                self._small[n] = counts.get(n, 0) <= BROADCAST_MAX_ROWS
+                if n not in self._small:
+                    self._small[n] = _CHECKED[keys[n]]
         return {n: self._small[n] for n in names}
 
     def dim(self, name: str) -> DataFrame:
@@ -185,6 +220,21 @@ class Ledger:
         return F.broadcast(df) if small[name] else df
 
 
+# Size checks already made in this process, by the files a dimension was read from.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _files_key(df: DataFrame) -> tuple | None:
+    """The files behind a plain file scan (no job runs); None for other plans."""
+    try:
+        files = df.inputFiles()
+    except Exception:
+        return None
+    if not files or df.isStreaming:
+        return None
+    return (tuple(sorted(files)), df.schema.simpleString(), df.semanticHash())
+
+
 DIMENSIONS = ("accounts", "categories", "departments")
 
 # Largest dimension, in rows, that joins are allowed to broadcast.
