@@ -183,3 +183,8 @@ SELECT p.transaction_id, p.account_id, p.amount, m.median_amount, s.mad,
 FROM p JOIN m USING (account_id) JOIN s USING (account_id)
 WHERE s.mad > 0 AND CAST(abs(p.amount - m.median_amount) AS DOUBLE) / CAST(s.mad AS DOUBLE) > 10
 """
+
+APPROX_TOP_DESCRIPTIONS_SQL = """
+SELECT description, count(*) AS estimated_count FROM postings WHERE description IS NOT NULL
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""

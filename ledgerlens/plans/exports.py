@@ -210,3 +210,12 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+SUMMARY_REFRESH_SQL = """
+SELECT strftime(transaction_date, '%Y-%m') AS fiscal_month, department_id, account_id,
+       upper(trim(transaction_type)) AS side, coalesce(sum(amount), 0) AS amount_total, count(*) AS posting_count
+FROM postings
+WHERE transaction_date IS NOT NULL AND upper(trim(transaction_type)) IN ('DEBIT', 'CREDIT')
+GROUP BY 1, 2, 3, 4
+"""

@@ -260,3 +260,18 @@ def seed_sample_ledger(store: LedgerStore, ledger: Ledger, n: int, year: int = 2
     return counts.unionByName(
         b.agg(F.count(F.lit(1)).alias("n")).select(F.lit("budgets").alias("table_name"), F.col("n").alias("rows_added"))
     )
+
+
+BUDGET_INSERT_IGNORE_SQL = """
+WITH v AS (
+  SELECT s.* FROM budget_submissions s
+  WHERE s.department_id IN (SELECT department_id FROM departments)
+    AND s.account_id IN (SELECT account_id FROM accounts)
+    AND s.fiscal_month BETWEEN 1 AND 12 AND s.budget_amount IS NOT NULL),
+f AS (SELECT *, row_number() OVER (PARTITION BY department_id, account_id, fiscal_year, fiscal_month
+                                   ORDER BY submitted_at, submission_id) AS rn FROM v)
+SELECT department_id, account_id, fiscal_year, fiscal_month, budget_amount, submission_id FROM f
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM budgets b WHERE b.department_id = f.department_id AND b.account_id = f.account_id
+    AND b.fiscal_year = f.fiscal_year AND b.fiscal_month = f.fiscal_month)
+"""
