@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import month_key, typed
 from ledgerlens.model import POSTING_COLUMNS, Ledger
+from ledgerlens.session import materialize
 from ledgerlens.sources.synth import draw
 
 # Relative rank accuracy of the quantile sketches (rank error <= n / SKETCH_ACCURACY).
@@ -147,16 +148,22 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
 
 def amount_outliers(ledger: Ledger, threshold: float = 10.0) -> DataFrame:
     """Postings far from their account's typical amount by the robust z-score
-    ``|amount - median| / MAD`` (median absolute deviation), above ``threshold``."""
+    ``|amount - median| / MAD`` (median absolute deviation), above ``threshold``.
+
+    The per-account medians and deviations (one row per account) are each written
+    once to the work folder, so the later passes start from them instead of
+    recomputing them.
+    """
     p = ledger.postings.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull()).select(
         "transaction_id", "account_id", "amount"
     )
-    med = exact_median(p, "account_id", "amount").withColumn("median_amount", F.col("median").cast("decimal(16,3)"))
-    dev = p.join(med.select("account_id", "median_amount"), "account_id").withColumn(
-        "dev", F.abs(F.col("amount") - F.col("median_amount"))
+    med = exact_median(p, "account_id", "amount").select(
+        "account_id", F.col("median").cast("decimal(16,3)").alias("median_amount")
     )
+    med = materialize(med, "amount_outliers_median")
+    dev = p.join(med, "account_id").withColumn("dev", F.abs(F.col("amount") - F.col("median_amount")))
     mad = exact_median(dev, "account_id", "dev").select("account_id", F.col("median").cast("decimal(17,4)").alias("mad"))
-    stats = med.select("account_id", "median_amount").join(mad.where(F.col("mad") > 0), "account_id")
+    stats = materialize(med.join(mad.where(F.col("mad") > 0), "account_id"), "amount_outliers_mad")
     scored = p.join(stats, "account_id").withColumn(
         "robust_z", (F.abs(F.col("amount") - F.col("median_amount")) / F.col("mad")).cast("double")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit ledger workloads: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at runtime, and splits skewed join partitions.
@@ -31,17 +31,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep stream checkpoints, staged outputs and lineage cuts under it, so it must
-    be on storage every executor can reach. It is read from the session, never
-    invented here.
+    be on storage every executor can reach. It is read from the session; a session
+    that names none falls back to a folder under its warehouse directory (the other
+    location a session declares for shared tables).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = f"{warehouse.rstrip('/')}/_ledgerlens_work"
     return str(root).rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work folder and return it read back.
+
+    Used for small intermediate results (one row per account or month) that several
+    later steps reuse: they are computed once and the later plans start from the
+    written table instead of repeating the work.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
