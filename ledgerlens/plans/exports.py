@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.ledger import CREDIT, DEBIT, side
 from ledgerlens.functions.money import month_key, zero
@@ -203,19 +202,3 @@ def ledger_validation(ledger: Ledger, target: str) -> DataFrame:
     spark = ledger.postings.sparkSession
     quality.violations(ledger).write.mode("overwrite").parquet(target)
     return spark.read.schema("check string, table_name string, rule string, row_key string").parquet(target)
-
-
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-SUMMARY_REFRESH_SQL = """
-SELECT strftime(transaction_date, '%Y-%m') AS fiscal_month, department_id, account_id,
-       upper(trim(transaction_type)) AS side, coalesce(sum(amount), 0) AS amount_total, count(*) AS posting_count
-FROM postings
-WHERE transaction_date IS NOT NULL AND upper(trim(transaction_type)) IN ('DEBIT', 'CREDIT')
-GROUP BY 1, 2, 3, 4
-"""
