@@ -202,3 +202,12 @@ def ledger_validation(ledger: Ledger, target: str) -> DataFrame:
     spark = ledger.postings.sparkSession
     quality.violations(ledger).write.mode("overwrite").parquet(target)
     return spark.read.schema("check string, table_name string, rule string, row_key string").parquet(target)
+
+
+SUMMARY_REFRESH_SQL = """
+SELECT strftime(transaction_date, '%Y-%m') AS fiscal_month, department_id, account_id,
+       upper(trim(transaction_type)) AS side, coalesce(sum(amount), 0) AS amount_total, count(*) AS posting_count
+FROM postings
+WHERE transaction_date IS NOT NULL AND upper(trim(transaction_type)) IN ('DEBIT', 'CREDIT')
+GROUP BY 1, 2, 3, 4
+"""
