@@ -506,6 +506,55 @@ def possible_double_entries(ledger: Ledger) -> DataFrame:
 
 
 
+def ytd_budget_variance(ledger: Ledger) -> DataFrame:
+    """Year-to-date actual against year-to-date budget per department name and month.
+
+    Budget lines (known department and account, actual = same-key DEBIT postings)
+    are summed per department name, year and month; running sums within each year
+    give the year-to-date figures and utilisation to one decimal.
+    """
+    lines = kpis.budget_lines(ledger)
+    per = lines.groupBy("department_name", "fiscal_year", "fiscal_month").agg(
+        F.sum("actual").alias("actual"), F.sum("budget_amount").alias("budget")
+    )
+    ytd = Window.partitionBy("department_name", "fiscal_year").orderBy("fiscal_month").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    out = (
+        per.withColumn("ytd_actual", F.sum("actual").over(ytd))
+        .withColumn("ytd_budget", F.sum("budget").over(ytd))
+        .withColumn("ytd_variance", F.col("ytd_actual") - F.col("ytd_budget"))
+        .withColumn("ytd_utilization_pct", pct(F.col("ytd_actual"), F.col("ytd_budget"), 1))
+    )
+    return typed(
+        out.orderBy("department_name", "fiscal_year", "fiscal_month"),
+        "department_name string, fiscal_year int, fiscal_month int, actual decimal(35,2), budget decimal(25,2), "
+        "ytd_actual decimal(38,2), ytd_budget decimal(35,2), ytd_variance decimal(38,2), ytd_utilization_pct decimal(38,1)",
+    )
+
+
+def department_expense_growth(ledger: Ledger) -> DataFrame:
+    """Expenses per department name and year, with growth over the previous year present."""
+    names = ledger.dim("departments").select("department_id", "department_name")
+    rows = (
+        classified(ledger, None, "transaction_date", "department_id")
+        .where(is_expense() & F.col("transaction_date").isNotNull())
+        .join(names, "department_id", "inner")
+    )
+    per = rows.groupBy("department_name", F.year("transaction_date").alias("fiscal_year")).agg(
+        F.coalesce(F.sum("amount"), zero()).alias("expenses")
+    )
+    prior = F.lag("expenses").over(Window.partitionBy("department_name").orderBy("fiscal_year"))
+    out = per.withColumn("prior_year_expenses", prior).withColumn(
+        "growth_pct", pct(F.col("expenses") - F.col("prior_year_expenses"), F.col("prior_year_expenses"))
+    )
+    return typed(
+        out.orderBy("department_name", "fiscal_year"),
+        "department_name string, fiscal_year int, expenses decimal(25,2), prior_year_expenses decimal(25,2), "
+        "growth_pct decimal(38,2)",
+    )
+
+
 # Reference SQL, over views named after the stored tables.
 _M = f"{q.sum_if(q.REVENUE)} AS revenue, {q.sum_if(q.COGS)} AS cogs, {q.sum_if(q.EXPENSE)} AS expenses"
 _YEAR = "CAST(year(p.transaction_date) AS INTEGER)"
@@ -711,3 +760,24 @@ SELECT department_id, account_id, transaction_date, amount, side, description,
        list_sort(list(transaction_id)) AS transaction_ids, CAST(count(*) AS INTEGER) AS entry_count
 FROM d GROUP BY department_id, account_id, transaction_date, amount, side, description HAVING count(*) >= 2
 """
+
+YTD_BUDGET_VARIANCE_SQL = f"""
+WITH v AS ({_BUDGET_LINES}),
+m AS (SELECT department_name, fiscal_year, fiscal_month, sum(actual) AS actual, sum(budget) AS budget
+      FROM v GROUP BY 1, 2, 3),
+y AS (SELECT *, sum(actual) OVER w AS ytd_actual, sum(budget) OVER w AS ytd_budget FROM m
+      WINDOW w AS (PARTITION BY department_name, fiscal_year ORDER BY fiscal_month ROWS UNBOUNDED PRECEDING))
+SELECT department_name, fiscal_year, fiscal_month, actual, budget, ytd_actual, ytd_budget,
+       ytd_actual - ytd_budget AS ytd_variance, {q.pct('ytd_actual', 'ytd_budget', 1)} AS ytd_utilization_pct
+FROM y
+"""
+
+DEPARTMENT_EXPENSE_GROWTH_SQL = f"""
+WITH e AS (SELECT d.department_name, {_YEAR} AS fiscal_year, coalesce(sum(p.amount), 0) AS expenses
+           FROM {q.CLASSIFIED} JOIN departments d ON p.department_id = d.department_id
+           WHERE p.transaction_date IS NOT NULL AND {q.EXPENSE} GROUP BY 1, 2),
+l AS (SELECT *, lag(expenses) OVER (PARTITION BY department_name ORDER BY fiscal_year) AS prior_year_expenses FROM e)
+SELECT department_name, fiscal_year, expenses, prior_year_expenses,
+       {q.pct('expenses - prior_year_expenses', 'prior_year_expenses')} AS growth_pct
+FROM l
+"""

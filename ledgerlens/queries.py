@@ -200,6 +200,14 @@ def possible_double_entries(spark: SparkSession, location: str) -> DataFrame:
     return analysis.possible_double_entries(_ledger(spark, location))
 
 
+def ytd_budget_variance(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.ytd_budget_variance(_ledger(spark, location))
+
+
+def department_expense_growth(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.department_expense_growth(_ledger(spark, location))
+
+
 def category_ancestry(spark: SparkSession, location: str) -> DataFrame:
     return hierarchy.category_ancestry(_ledger(spark, location))
 
