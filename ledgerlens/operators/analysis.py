@@ -266,6 +266,11 @@ def cash_flow_projection(ledger: Ledger, window: int = 3, horizon: int = 3) -> D
     from the first to the last is present (gaps as 0); the projection repeats the
     last trailing mean for ``horizon`` months. A proxy for cash, since the ledger
     keeps no cash account.
+
+    Postings are scanned and aggregated once, to one row per month. The month spine
+    (first month to last month plus the horizon, at most one row per calendar month
+    of the date range) is joined to those sums, and windows over the spine compute
+    the running figures and fill the projected months.
     """
     rows = classified(ledger, None, "transaction_date").where(
         F.col("transaction_date").isNotNull()
@@ -273,32 +278,34 @@ def cash_flow_projection(ledger: Ledger, window: int = 3, horizon: int = 3) -> D
         & F.col("side").isin(DEBIT, CREDIT)
     )
     signed = F.when(F.col("side") == CREDIT, F.col("amount")).otherwise(-F.col("amount"))
-    flows = rows.groupBy(F.year("transaction_date") * 12 + F.month("transaction_date") - 1).agg(
-        F.coalesce(F.sum(signed), zero()).alias("net_flow")
-    ).toDF("mi", "net_flow")
-    spine = flows.agg(F.min("mi").alias("lo"), F.max("mi").alias("hi")).where(F.col("lo").isNotNull())
-    spine = spine.select(F.explode(F.sequence("lo", "hi")).alias("mi"))
-    months = spine.join(flows, "mi", "left").withColumn("net_flow", F.coalesce("net_flow", zero()))
+    mi = F.year("transaction_date") * 12 + F.month("transaction_date") - 1
+    flows = rows.groupBy(mi.alias("mi")).agg(F.coalesce(F.sum(signed), zero()).alias("flow"))
+    spine = (
+        flows.agg(F.min("mi").alias("lo"), F.max("mi").alias("hi"))
+        .where(F.col("lo").isNotNull())
+        .select("hi", F.explode(F.sequence("lo", F.col("hi") + horizon)).alias("mi"))
+    )
+    months = spine.join(F.broadcast(flows), "mi", "left").withColumn("is_projection", F.col("mi") > F.col("hi"))
+    actual = F.when(~F.col("is_projection"), F.coalesce("flow", zero()))
     order = Window.orderBy("mi")
-    actual = months.withColumn(
-        "running_balance", F.sum("net_flow").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("trailing_mean", F.round(F.avg("net_flow").over(order.rowsBetween(-(window - 1), 0)), 2))
-    actual = actual.withColumn("is_projection", F.lit(False))
-    last = actual.withColumn("last", F.max("mi").over(Window.partitionBy())).where(F.col("mi") == F.col("last"))
-    projected = last.select(
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"), "mi", "running_balance", "trailing_mean"
-    ).select(
-        (F.col("mi") + F.col("k")).alias("mi"),
-        F.col("trailing_mean").alias("net_flow"),
-        (F.col("running_balance") + F.col("k") * F.col("trailing_mean")).alias("running_balance"),
-        "trailing_mean",
-        F.lit(True).alias("is_projection"),
-    )
-    cols = ["mi", "net_flow", "running_balance", "trailing_mean", "is_projection"]
-    out = actual.select(*cols)
-    if horizon > 0:
-        out = out.unionByName(projected.select(*cols))
-    out = out.withColumn("fiscal_month", month_key(F.col("mi")))
+    whole = Window.partitionBy()
+    filled = (
+        months.withColumn("a", actual)
+        .withColumn("bal", F.sum("a").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("tm", F.round(F.avg("a").over(order.rowsBetween(-(window - 1), 0)), 2))
+        .withColumn("last_tm", F.max(F.when(F.col("mi") == F.col("hi"), F.col("tm"))).over(whole))
+        .withColumn("last_bal", F.max(F.when(F.col("mi") == F.col("hi"), F.col("bal"))).over(whole))
+    )
+    k = F.col("mi") - F.col("hi")
+    proj = F.col("is_projection")
+    out = filled.select(
+        "mi",
+        month_key(F.col("mi")).alias("fiscal_month"),
+        F.when(proj, F.col("last_tm")).otherwise(F.col("a")).alias("net_flow"),
+        F.when(proj, F.col("last_bal") + k * F.col("last_tm")).otherwise(F.col("bal")).alias("running_balance"),
+        F.when(proj, F.col("last_tm")).otherwise(F.col("tm")).alias("trailing_mean"),
+        "is_projection",
+    )
     return typed(
         kpis.small_sorted(out, "mi"),
         "fiscal_month string, net_flow decimal(38,2), running_balance decimal(38,2), trailing_mean decimal(38,2), "
