@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # MIN, MAX and COUNT directly over a Parquet scan (the id maximum a load assigns
+    # new ids above, the row counts of a scan) come from file footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
