@@ -69,6 +69,22 @@ class LedgerStore:
             return self.spark.createDataFrame([], schema)
         return reduce(lambda a, b: a.unionByName(b), parts)
 
+    def max_id(self, name: str, col: str) -> int:
+        """Largest ``col`` of table ``name`` (0 when empty).
+
+        One aggregate per stored part (the base table and each committed load), each
+        directly over its scan, so Parquet footers can answer them when aggregate
+        pushdown is on; the partial maxima are then combined.
+        """
+        schema = SCHEMAS[name]
+        parts = [self.base[name]] if name in self.base else []
+        parts += [self.spark.read.schema(schema).parquet(p) for p in self._load_paths(name)]
+        if not parts:
+            return 0
+        maxima = [df.agg(F.max(col).alias("m")) for df in parts]
+        row = reduce(lambda a, b: a.unionByName(b), maxima).agg(F.max("m").alias("m")).collect()[0]
+        return int(row["m"] or 0)
+
     def commit(self, tables: dict[str, DataFrame]) -> str:
         """Write every table of one load, then mark the load committed."""
         load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -85,14 +101,15 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(row["m"] or 0)
 
 
-def surrogate_keys(batch: DataFrame, existing: DataFrame, id_col: str, new_col: str | None = None) -> DataFrame:
-    """Give every batch row a new unique id above the largest ``id_col`` of ``existing``.
+def surrogate_keys(batch: DataFrame, existing: DataFrame | int, id_col: str, new_col: str | None = None) -> DataFrame:
+    """Give every batch row a new unique id above the largest ``id_col`` of ``existing``
+    (a table, or its current maximum when the caller already knows it).
 
     Ids are ``max + 1 + monotonically_increasing_id()``: unique and increasing within
     the job without a global sort, with gaps between partitions. They depend on the
     batch's partitioning, so callers write the result once before reusing it.
     """
-    base = max_id(existing, id_col)
+    base = existing if isinstance(existing, int) else max_id(existing, id_col)
     return batch.withColumn(new_col or id_col, F.lit(base + 1) + F.monotonically_increasing_id())
 
 
@@ -150,7 +167,7 @@ def budget_submission_merge(store: LedgerStore, submissions: DataFrame, ledger:
     new = budget_insert_ignore(budgets, submissions, ledger)
     if new.limit(1).count() == 0:
         return budgets
-    rows = surrogate_keys(new, budgets, "budget_id").withColumn(
+    rows = surrogate_keys(new, store.max_id("budgets", "budget_id"), "budget_id").withColumn(
         "created_at", F.lit(load_time).cast("timestamp_ntz")
     )
     store.commit({"budgets": rows.select(*BUDGET_COLUMNS), "quarantine": bad.select("submission_id", "reason")})
@@ -201,7 +218,8 @@ def feed_ingest(store: LedgerStore, lines: DataFrame, ledger: Ledger, load_time:
         staged = f"{store.root}/_staging/{uuid.uuid4().hex}"
         accepted.write.parquet(staged)
         accepted_rows = store.spark.read.parquet(staged)
-        postings = surrogate_keys(accepted_rows, store.table("postings"), "transaction_id").withColumn(
+        top = store.max_id("postings", "transaction_id")
+        postings = surrogate_keys(accepted_rows, top, "transaction_id").withColumn(
             "created_at", F.lit(load_time).cast("timestamp_ntz")
         )
         store.commit(
@@ -240,12 +258,13 @@ def seed_sample_ledger(store: LedgerStore, ledger: Ledger, n: int, year: int = 2
 
     load_time = load_time or dt.datetime(2025, 1, 1)
     stamp = F.lit(load_time).cast("timestamp_ntz")
-    postings_now = store.table("postings")
-    first_id = max_id(postings_now, "transaction_id") + 1
+    first_id = store.max_id("postings", "transaction_id") + 1
     new_postings = synth_postings(ledger, n, seed=seed, first_id=first_id).withColumn("created_at", stamp)
     budgets_now = store.table("budgets")
     new_keys = synth_budgets(ledger, year, seed).join(budgets_now.select(*BUDGET_KEY), BUDGET_KEY, "left_anti")
-    new_budgets = surrogate_keys(new_keys, budgets_now, "budget_id").withColumn("created_at", stamp)
+    new_budgets = surrogate_keys(new_keys, store.max_id("budgets", "budget_id"), "budget_id").withColumn(
+        "created_at", stamp
+    )
     staged = f"{store.root}/_staging/{uuid.uuid4().hex}"
     new_postings.select(*POSTING_COLUMNS).write.parquet(f"{staged}/postings")
     new_budgets.select(*BUDGET_COLUMNS).write.parquet(f"{staged}/budgets")
