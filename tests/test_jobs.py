@@ -181,3 +181,21 @@ def test_exports_publish_versions(spark, ledger):
     assert manifest["monthly_summary"] == exports.read_published(spark, target, "monthly_summary").count()
     sheets = exports.kpi_workbook_export(ledger, target, "2024-12").collect()
     assert len(sheets) == 3 and all(r.row_count > 0 for r in sheets)
+
+
+def test_deep_tree_broken_link_and_cycle(spark, ledger):
+    # a made-up tree: a 105-level chain under 1 (past the default recursion limit), a chain ending at a missing parent,
+    # and a three-category loop
+    rows = [(1, "root", "EXPENSE", None)] + [(i, f"c{i}", "EXPENSE", i - 1) for i in range(2, 106)]
+    rows += [(500, "orphan child", "EXPENSE", 999), (501, "grandchild", "EXPENSE", 500)]
+    rows += [(700, "a", "EXPENSE", 702), (701, "b", "EXPENSE", 700), (702, "c", "EXPENSE", 701), (703, "d", "EXPENSE", 700)]
+    cats = spark.createDataFrame(rows, SCHEMAS["transaction_categories"])
+    tree = ledger.replace(categories=cats)
+    got = {r.category_id: (r.root_id, r.depth, r.broken_link, r.on_cycle) for r in hierarchy.category_ancestry(tree).collect()}
+    assert got[105] == (1, 104, False, False)
+    assert got[1] == (1, 0, False, False)
+    assert got[501] == (500, 1, True, False)
+    assert got[500] == (500, 0, True, False)
+    assert got[700] == (None, None, False, True) and got[703] == (None, None, False, True)
+    with pytest.raises(hierarchy.CategoryCycle, match="70[0-2]"):
+        hierarchy.category_tree_rollup(tree)
