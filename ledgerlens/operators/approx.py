@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import month_key, typed
-from ledgerlens.model import POSTING_COLUMNS, Ledger
+from ledgerlens.model import BROADCAST_MAX_ROWS, POSTING_COLUMNS, Ledger
 from ledgerlens.session import materialize
 from ledgerlens.sources.synth import draw
 
 # Relative rank accuracy of the quantile sketches (rank error <= n / SKETCH_ACCURACY).
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 10_000
+# Equal-width buckets that narrow a median bracket before ranking.
+HISTOGRAM_BUCKETS = 4096
 # Hash buckets per stratum for exact-size sampling.
 SAMPLE_BUCKETS = 1 << 20
 
@@ -98,47 +100,93 @@ def stratified_audit_sample(ledger: Ledger, fraction: float = 0.01, seed: int =
     return stratified_sample(ledger.postings.select(*POSTING_COLUMNS), "department_id", fraction, seed)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether a per-group table holds at most ``BROADCAST_MAX_ROWS`` rows (capped count)."""
+    return table.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+
+
 def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values for an
     even count), as ``group, median``.
 
-    A quantile sketch brackets the middle ranks; exact counts confirm that the
-    bracket holds them (a group whose bracket misses falls back to all its rows);
-    only rows inside the bracket are ranked. The bracket holds about
-    ``4 / SKETCH_ACCURACY`` of a group, so even a group holding a third of all rows
-    is ranked over a thin band.
+    No group is ever ranked whole (unless its first bracket misses, which only
+    happens for small groups):
+
+    1. a quantile sketch per group brackets the middle ranks, and exact counts of
+       values below and up to the bracket confirm it holds them;
+    2. a histogram of ``HISTOGRAM_BUCKETS`` equal-width buckets over the bracket
+       finds the buckets that hold the middle ranks;
+    3. only the rows of those buckets are ranked.
+
+    The bracket holds about ``8 / SKETCH_ACCURACY`` of a group and the buckets a
+    further ``1 / HISTOGRAM_BUCKETS`` of that, so even a group holding a third of all
+    rows is ranked over a few rows per million. The per-group tables of each step
+    (one row per group) are written once and broadcast after a size check, so the
+    value rows are never shuffled for these joins.
     """
     delta = 4.0 / SKETCH_ACCURACY
     v = df.select(F.col(group).alias("g"), F.col(value).alias("v"))
     stats = v.groupBy("g").agg(
         F.count(F.lit(1)).alias("n"),
+        F.min("v").alias("vmin"),
+        F.max("v").alias("vmax"),
         F.percentile_approx("v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], SKETCH_ACCURACY).alias("br"),
     ).select(
         "g",
-        "n",
         ((F.col("n") + 1) / 2).cast("bigint").alias("k1"),
-        (F.col("n") / 2).cast("bigint").alias("k2_base"),
+        ((F.col("n") / 2).cast("bigint") + 1).alias("k2"),
+        "vmin",
+        "vmax",
         F.col("br")[0].alias("lo"),
         F.col("br")[1].alias("hi"),
-    ).withColumn("k2", F.col("k2_base") + 1)
-    checked = (
-        v.join(stats, "g")
-        .groupBy("g", "k1", "k2", "lo", "hi")
-        .agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"), F.count(F.when(F.col("v") <= F.col("hi"), 1)).alias("upto"))
+    )
+    stats = materialize(stats, "median_sketch")
+    # Every later per-group table has at most one row per group, like this one.
+    small = _fits_broadcast(stats)
+
+    def per_group(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if small else table
+
+    stats = per_group(stats)
+    checked = v.join(stats, "g").groupBy("g", "k1", "k2", "vmin", "vmax", "lo", "hi").agg(
+        F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"),
+        F.count(F.when(F.col("v") <= F.col("hi"), 1)).alias("upto"),
     )
     ok = (F.col("below") < F.col("k1")) & (F.col("k2") <= F.col("upto"))
-    plan = checked.select(
+    bracket = checked.select(
         "g",
         "k1",
         "k2",
-        F.when(ok, F.col("lo")).alias("lo"),
-        F.when(ok, F.col("hi")).alias("hi"),
+        F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
+        F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
         F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("offset"),
-        ok.alias("banded"),
     )
-    band = v.join(plan, "g").where(~F.col("banded") | F.col("v").between(F.col("lo"), F.col("hi")))
-    pos = F.col("offset") + F.row_number().over(Window.partitionBy("g").orderBy("v"))
-    ranked = band.withColumn("pos", pos).where((F.col("pos") == F.col("k1")) | (F.col("pos") == F.col("k2")))
+    bracket = per_group(materialize(bracket, "median_bracket"))
+    span = (F.col("hi") - F.col("lo")).cast("double")
+    bucket = F.when(
+        span > 0,
+        F.least(F.floor((F.col("v") - F.col("lo")).cast("double") / span * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1)),
+    ).otherwise(F.lit(0)).cast("int")
+
+    def in_band(rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        return rows.join(per_group, "g").where(F.col("v").between(F.col("lo"), F.col("hi"))).withColumn("b", bucket)
+
+    hist = in_band(v, bracket).groupBy("g", "k1", "k2", "offset", "b").agg(F.count(F.lit(1)).alias("c"))
+    running = F.sum("c").over(Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, 0))
+    cum = hist.withColumn("incl", F.col("offset") + running).withColumn("before", F.col("incl") - F.col("c"))
+
+    def holds(k: str):
+        return (F.col("before") < F.col(k)) & (F.col(k) <= F.col("incl"))
+
+    edges = cum.groupBy("g").agg(
+        F.min(F.when(holds("k1"), F.col("b"))).alias("b1"),
+        F.max(F.when(holds("k2"), F.col("b"))).alias("b2"),
+        F.min(F.when(holds("k1"), F.col("before"))).alias("start"),
+    )
+    edges = per_group(materialize(edges.join(bracket, "g"), "median_buckets"))
+    picked = in_band(v, edges).where(F.col("b").between(F.col("b1"), F.col("b2")))
+    pos = F.col("start") + F.row_number().over(Window.partitionBy("g").orderBy("v"))
+    ranked = picked.withColumn("pos", pos).where((F.col("pos") == F.col("k1")) | (F.col("pos") == F.col("k2")))
     mid = ranked.groupBy("g").agg(
         F.max(F.when(F.col("pos") == F.col("k1"), F.col("v"))).alias("a"),
         F.max(F.when(F.col("pos") == F.col("k2"), F.col("v"))).alias("b"),
