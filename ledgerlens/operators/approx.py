@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import month_key, typed
-from ledgerlens.model import BROADCAST_MAX_ROWS, POSTING_COLUMNS, Ledger
+from ledgerlens.model import BROADCAST_MAX_ROWS, POSTING_COLUMNS, Ledger, broadcast_if_small
 from ledgerlens.session import materialize
 from ledgerlens.sources.synth import draw
 
@@ -71,6 +71,8 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -
     counts per stratum (a grouped aggregation) locate the bucket holding the
     ``k``-th smallest draw; rows of earlier buckets are taken whole, and only the rows
     of that one bucket are ranked. No stratum, however large, is ranked in one task.
+    The per-stratum edges (one row per stratum) are written once and broadcast after
+    a size check, so the rows are not shuffled to meet them.
     """
     cols = df.columns
     keyed = df.withColumn("_u", draw(seed, "sample", *[F.col(c) for c in cols])).withColumn(
@@ -87,6 +89,7 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -
     edge = cum.where((F.col("before") < F.col("k")) & (F.col("incl") >= F.col("k"))).select(
         F.col("_s").alias("_es"), F.col("_b").alias("_eb"), (F.col("k") - F.col("before")).alias("need")
     )
+    edge = broadcast_if_small(materialize(edge, "sample_edges"))
     joined = keyed.join(edge, keyed["_s"].eqNullSafe(edge["_es"]), "inner")
     whole = joined.where(F.col("_b") < F.col("_eb"))
     border = joined.where(F.col("_b") == F.col("_eb"))
@@ -208,10 +211,10 @@ def amount_outliers(ledger: Ledger, threshold: float = 10.0) -> DataFrame:
     med = exact_median(p, "account_id", "amount").select(
         "account_id", F.col("median").cast("decimal(16,3)").alias("median_amount")
     )
-    med = materialize(med, "amount_outliers_median")
+    med = broadcast_if_small(materialize(med, "amount_outliers_median"))
     dev = p.join(med, "account_id").withColumn("dev", F.abs(F.col("amount") - F.col("median_amount")))
     mad = exact_median(dev, "account_id", "dev").select("account_id", F.col("median").cast("decimal(17,4)").alias("mad"))
-    stats = materialize(med.join(mad.where(F.col("mad") > 0), "account_id"), "amount_outliers_mad")
+    stats = broadcast_if_small(materialize(med.join(mad.where(F.col("mad") > 0), "account_id"), "amount_outliers_mad"))
     scored = p.join(stats, "account_id").withColumn(
         "robust_z", (F.abs(F.col("amount") - F.col("median_amount")) / F.col("mad")).cast("double")
     )
