@@ -562,6 +562,24 @@ def department_expense_growth(ledger: Ledger) -> DataFrame:
     )
 
 
+def inactive_account_postings(ledger: Ledger) -> DataFrame:
+    """Postings to accounts flagged inactive, counted and summed per account and year.
+
+    An account is inactive only when ``is_active`` is false; NULL means the flag was
+    never set, and the declared default is active. Postings are aggregated per
+    account and year first, then joined to the (size-checked) account list.
+    """
+    inactive = ledger.dim("accounts").where(F.col("is_active") == F.lit(False)).select("account_id", "account_code")
+    per = ledger.postings.groupBy("account_id", F.year("transaction_date").alias("fiscal_year")).agg(
+        F.count(F.lit(1)).alias("posting_count"), F.coalesce(F.sum("amount"), zero()).alias("amount_total")
+    )
+    out = per.join(inactive, "account_id", "inner")
+    return typed(
+        out.orderBy("account_id", F.col("fiscal_year").asc_nulls_last()),
+        "account_id bigint, account_code string, fiscal_year int, posting_count bigint, amount_total decimal(25,2)",
+    )
+
+
 # Reference SQL, over views named after the stored tables.
 _M = f"{q.sum_if(q.REVENUE)} AS revenue, {q.sum_if(q.COGS)} AS cogs, {q.sum_if(q.EXPENSE)} AS expenses"
 _YEAR = "CAST(year(p.transaction_date) AS INTEGER)"
@@ -788,3 +806,11 @@ SELECT department_name, fiscal_year, expenses, prior_year_expenses,
        {q.pct('expenses - prior_year_expenses', 'prior_year_expenses')} AS growth_pct
 FROM l
 """
+
+INACTIVE_ACCOUNT_POSTINGS_SQL = """
+SELECT p.account_id, a.account_code, CAST(year(p.transaction_date) AS INTEGER) AS fiscal_year,
+       count(*) AS posting_count, coalesce(sum(p.amount), 0) AS amount_total
+FROM postings p JOIN accounts a ON p.account_id = a.account_id
+WHERE a.is_active = false
+GROUP BY 1, 2, 3
+"""

@@ -208,6 +208,10 @@ def department_expense_growth(spark: SparkSession, location: str) -> DataFrame:
     return analysis.department_expense_growth(_ledger(spark, location))
 
 
+def inactive_account_postings(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.inactive_account_postings(_ledger(spark, location))
+
+
 def category_ancestry(spark: SparkSession, location: str) -> DataFrame:
     return hierarchy.category_ancestry(_ledger(spark, location))
 
