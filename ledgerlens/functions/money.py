@@ -31,11 +31,6 @@ def pct(numerator: Column, denominator: Column, places: int = 2) -> Column:
     return ((whole + away) / F.lit(Decimal(10 ** places))).cast(f"decimal(38,{places})")
 
 
-def ratio_round(numerator: Column, denominator: Column, places: int) -> Column:
-    """``numerator / denominator`` rounded half away from zero to ``places``; NULL on 0."""
-    return pct(numerator, denominator * F.lit(100), places)
-
-
 def month_index(date_col: Column) -> Column:
     """Months since year 0 (``year * 12 + month - 1``): a compact integer month key."""
     return F.year(date_col) * 12 + F.month(date_col) - 1

@@ -250,12 +250,16 @@ def bounded_counts(frames: dict[str, DataFrame], cap: int) -> dict[str, int]:
     return {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` holds at most ``BROADCAST_MAX_ROWS`` rows (a capped count)."""
+    return df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast when a capped count shows at most
-    ``BROADCAST_MAX_ROWS`` rows; otherwise unchanged (joined by shuffle).
+    """``df`` marked for broadcast when :func:`fits_broadcast`; otherwise unchanged
+    (joined by shuffle).
 
     Meant for small written tables (one row per group or per stratum): the count
     reads them, not the data they were derived from.
     """
-    small = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if fits_broadcast(df) else df

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import month_key, typed
-from ledgerlens.model import BROADCAST_MAX_ROWS, POSTING_COLUMNS, Ledger, broadcast_if_small
+from ledgerlens.model import POSTING_COLUMNS, Ledger, broadcast_if_small, fits_broadcast
 from ledgerlens.session import materialize
 from ledgerlens.sources.synth import draw
 
@@ -103,11 +103,6 @@ def stratified_audit_sample(ledger: Ledger, fraction: float = 0.01, seed: int =
     return stratified_sample(ledger.postings.select(*POSTING_COLUMNS), "department_id", fraction, seed)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether a per-group table holds at most ``BROADCAST_MAX_ROWS`` rows (capped count)."""
-    return table.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-
-
 def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values for an
     even count), as ``group, median``.
@@ -145,7 +140,7 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     )
     stats = materialize(stats, "median_sketch")
     # Every later per-group table has at most one row per group, like this one.
-    small = _fits_broadcast(stats)
+    small = fits_broadcast(stats)
 
     def per_group(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if small else table

@@ -122,6 +122,7 @@ def stable_surrogate_keys(batch: DataFrame, existing: DataFrame, id_col: str, ne
 
 # --- Budget submissions ---------------------------------------------------------------
 
+# Reasons a budget submission is quarantined, in the order they are checked.
 INVALID_REASONS = ("unknown_department", "unknown_account", "bad_month", "missing_amount")
 
 
@@ -176,6 +177,7 @@ def budget_submission_merge(store: LedgerStore, submissions: DataFrame, ledger:
 
 # --- CSV feed ingest -------------------------------------------------------------------
 
+# Reasons a parsed feed line is rejected, in the order they are checked.
 FEED_REJECT_REASONS = ("missing_field", "bad_side", "unknown_department", "unknown_account", "description_too_long")
 
 
