@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     # MIN, MAX and COUNT directly over a Parquet scan (the id maximum a load assigns
     # new ids above, the row counts of a scan) come from file footers.
     "spark.sql.parquet.aggregatePushdown": "true",
+    # Streaming state (seen transaction ids, running budget totals) kept in RocksDB
+    # on local disk and checkpointed, rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
