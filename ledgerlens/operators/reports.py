@@ -44,14 +44,15 @@ def report_gross_margin(ledger: Ledger) -> DataFrame:
 
 
 def report_budget_vs_actual_compat(ledger: Ledger, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Budget versus actual for one year exactly as the original report computed it.
+    """Budget versus actual for one year as the compatibility sheet defines it.
 
-    The original joined budget rows to raw postings on department, year and month
-    only, so with ``m`` budget rows and ``n`` postings in a department-month, Actual is
+    The sheet joins budget rows to raw postings on department, year and month only,
+    so with ``m`` budget rows and ``n`` postings in a department-month, Actual is
     ``m`` times the posting sum (all sides and accounts) and Budget is ``max(n, 1)``
-    times the budget sum. Both sides are aggregated to (department, month) first and
-    the same totals are produced from those counts and sums, without the
-    many-to-many join.
+    times the budget sum. It is kept so existing sheets can be reproduced;
+    :func:`report_budget_vs_actual` is the correct report. Both sides are aggregated
+    to (department, month) first and the same totals are produced from those counts
+    and sums, without the many-to-many join.
     """
     names = ledger.dim("departments").select("department_id", "department_name")
     b = (
@@ -119,7 +120,7 @@ FROM m ORDER BY 1
 
 
 def report_budget_vs_actual_compat_sql(year: int = DEFAULT_YEAR) -> str:
-    """The original report's literal many-to-many join, for one year."""
+    """The compatibility sheet as the literal many-to-many join, for one year."""
     return f"""
 SELECT d.department_name AS "Department", b.fiscal_month AS "Month",
        round(sum(coalesce(p.amount, 0)), 2) AS "Actual",
