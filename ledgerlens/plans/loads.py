@@ -20,7 +20,9 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.ledger import CREDIT, DEBIT, side
 from ledgerlens.model import POSTING_COLUMNS, SCHEMAS, Ledger
+from ledgerlens.operators.quality import violations
 from ledgerlens.sources.csv_feed import FEED_ROW_COLUMNS, parse_feed
+from ledgerlens.sources.synth import synth_budgets, synth_postings
 
 BUDGET_KEY = ["department_id", "account_id", "fiscal_year", "fiscal_month"]
 BUDGET_COLUMNS = [f.name for f in SCHEMAS["budgets"].fields]
@@ -37,7 +39,8 @@ class LedgerStore:
     def committed(self) -> list[str]:
         """Ids of committed loads (a short list: one entry per run, not per row)."""
         try:
-            marks = self.spark.read.schema("load_id string").option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
+            reader = self.spark.read.schema("load_id string").option("recursiveFileLookup", "true")
+            marks = reader.json(f"{self.root}/_commits")
         except AnalysisException:
             return []
         return sorted(r["load_id"] for r in marks.select("load_id").distinct().collect())
@@ -255,9 +258,6 @@ def seed_sample_ledger(store: LedgerStore, ledger: Ledger, n: int, year: int = 2
     Nothing is written when validation finds a violation, and both tables are
     published by one commit. Returns ``table_name, rows_added``.
     """
-    from ledgerlens.operators.quality import violations
-    from ledgerlens.sources.synth import synth_budgets, synth_postings
-
     load_time = load_time or dt.datetime(2025, 1, 1)
     stamp = F.lit(load_time).cast("timestamp_ntz")
     first_id = store.max_id("postings", "transaction_id") + 1
@@ -277,10 +277,10 @@ def seed_sample_ledger(store: LedgerStore, ledger: Ledger, n: int, year: int = 2
     if found:
         raise ValueError(f"generated rows break a ledger rule: {found[0].asDict()}")
     store.commit({"postings": p, "budgets": b})
-    counts = p.agg(F.count(F.lit(1)).alias("n")).select(F.lit("postings").alias("table_name"), F.col("n").alias("rows_added"))
-    return counts.unionByName(
-        b.agg(F.count(F.lit(1)).alias("n")).select(F.lit("budgets").alias("table_name"), F.col("n").alias("rows_added"))
-    )
+    def added(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows_added")).select(F.lit(name).alias("table_name"), "rows_added")
+
+    return added(p, "postings").unionByName(added(b, "budgets"))
 
 
 BUDGET_INSERT_IGNORE_SQL = """
