@@ -8,6 +8,8 @@ rows of one hash bucket per stratum.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -
     cum = (
         buckets.withColumn("incl", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("n", F.sum("c").over(Window.partitionBy("_s")))
-        .withColumn("k", F.ceil(F.col("n") * F.lit(fraction)))
+        .withColumn("k", F.ceil(F.col("n") * F.lit(Decimal(str(fraction)))))
         .withColumn("before", F.col("incl") - F.col("c"))
     )
     edge = cum.where((F.col("before") < F.col("k")) & (F.col("incl") >= F.col("k"))).select(

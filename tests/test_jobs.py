@@ -1,7 +1,6 @@
 """Round trips, loads and their reruns, written into a fresh folder per test."""
 
 import datetime as dt
-import math
 import tempfile
 from decimal import Decimal as D
 
@@ -126,7 +125,7 @@ def test_synth_is_partitioning_independent(spark, ledger):
 def test_stratified_sample_counts(spark, ledger):
     s = approx.stratified_audit_sample(ledger, 0.01, 9)
     got = {r[0]: r[1] for r in s.groupBy("department_id").count().collect()}
-    want = {r[0]: math.ceil(0.01 * r[1]) for r in ledger.postings.groupBy("department_id").count().collect()}
+    want = {r[0]: -(-r[1] // 100) for r in ledger.postings.groupBy("department_id").count().collect()}
     assert got == want
     assert s.exceptAll(ledger.postings).count() == 0
 

@@ -4,7 +4,6 @@ The rows are generated for the test: a hot group of 60,000 values with heavy tie
 small groups of even and odd size, and a group of one.
 """
 
-import math
 import statistics
 from decimal import Decimal as D
 
@@ -34,6 +33,6 @@ def test_sample_of_hot_stratum_is_exact(spark):
     df = skewed(spark).withColumn("id", F.monotonically_increasing_id())
     sample = approx.stratified_sample(df, "g", 0.01, 3)
     got = {r.g: r["count"] for r in sample.groupBy("g").count().collect()}
-    want = {r.g: math.ceil(0.01 * r["count"]) for r in df.groupBy("g").count().collect()}
+    want = {r.g: -(-r["count"] // 100) for r in df.groupBy("g").count().collect()}
     assert got == want
     assert sample.select("id").distinct().count() == sample.count()
