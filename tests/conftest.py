@@ -27,8 +27,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
