@@ -71,3 +71,9 @@ def typed(df: DataFrame, columns: str) -> DataFrame:
         name, dtype = part.strip().split(None, 1)
         out.append(F.col(name).cast(dtype).alias(name))
     return df.select(*out)
+
+
+def local_time(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of the session
+    time zone (the wall-clock text is cast, not an instant)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

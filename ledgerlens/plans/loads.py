@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.ledger import CREDIT, DEBIT, side
+from ledgerlens.functions.money import local_time
 from ledgerlens.model import POSTING_COLUMNS, SCHEMAS, Ledger
 from ledgerlens.operators.quality import violations
 from ledgerlens.sources.csv_feed import FEED_ROW_COLUMNS, parse_feed
@@ -172,7 +173,7 @@ def budget_submission_merge(store: LedgerStore, submissions: DataFrame, ledger:
     if new.limit(1).count() == 0:
         return budgets
     rows = surrogate_keys(new, store.max_id("budgets", "budget_id"), "budget_id").withColumn(
-        "created_at", F.lit(load_time).cast("timestamp_ntz")
+        "created_at", local_time(load_time)
     )
     store.commit({"budgets": rows.select(*BUDGET_COLUMNS), "quarantine": bad.select("submission_id", "reason")})
     return store.table("budgets")
@@ -225,7 +226,7 @@ def feed_ingest(store: LedgerStore, lines: DataFrame, ledger: Ledger, load_time:
         accepted_rows = store.spark.read.parquet(staged)
         top = store.max_id("postings", "transaction_id")
         postings = surrogate_keys(accepted_rows, top, "transaction_id").withColumn(
-            "created_at", F.lit(load_time).cast("timestamp_ntz")
+            "created_at", local_time(load_time)
         )
         store.commit(
             {
@@ -259,7 +260,7 @@ def seed_sample_ledger(store: LedgerStore, ledger: Ledger, n: int, year: int = 2
     published by one commit. Returns ``table_name, rows_added``.
     """
     load_time = load_time or dt.datetime(2025, 1, 1)
-    stamp = F.lit(load_time).cast("timestamp_ntz")
+    stamp = local_time(load_time)
     first_id = store.max_id("postings", "transaction_id") + 1
     new_postings = synth_postings(ledger, n, seed=seed, first_id=first_id).withColumn("created_at", stamp)
     budgets_now = store.table("budgets")
