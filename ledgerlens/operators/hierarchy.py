@@ -1,19 +1,23 @@
 """The category tree: ancestry of each category and subtree rollups of postings.
 
-Chains of ``parent_id`` links are walked by a recursive query that Spark runs as a
-loop of joins against the category table (a dimension). The walk is bounded by the
-number of categories plus one step, so a cycle ends the loop instead of running
-forever, and is then recognised by its length.
+Ancestry uses pointer jumping, so its rounds grow with the logarithm of the longest
+chain. Subtree rollups need every (category, ancestor) pair, which a recursive query
+produces as a loop of joins against the category table (a dimension); that walk is
+bounded by the number of categories plus one step, so a cycle ends the loop instead
+of running forever and is then recognised by its length.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import CREDIT, DEBIT, side
 from ledgerlens.functions.money import typed, zero
-from ledgerlens.model import Ledger
+from ledgerlens.model import BROADCAST_MAX_ROWS, Ledger, broadcast_if_small
+from ledgerlens.session import materialize
 
 _CHAIN = """
 WITH RECURSIVE chain(category_id, cur, depth) AS (
@@ -51,22 +55,45 @@ def category_chains(ledger: Ledger) -> tuple[DataFrame, int]:
 
 def category_ancestry(ledger: Ledger) -> DataFrame:
     """Per category: top ancestor, depth, whether the chain ends at a missing parent,
-    and whether it runs into a cycle (then ancestor and depth are NULL)."""
-    chain, n = category_chains(ledger)
-    exists = ledger.categories.select(F.col("category_id").alias("cur"), F.lit(True).alias("exists"))
-    rows = chain.join(F.broadcast(exists), "cur", "left")
-    per = rows.groupBy("category_id").agg(
-        F.max("depth").alias("md"),
-        F.max(F.when(F.col("exists"), F.col("depth"))).alias("me"),
-        F.max_by(F.when(F.col("exists"), F.col("cur")), F.when(F.col("exists"), F.col("depth"))).alias("root"),
+    and whether it runs into a cycle (then ancestor and depth are NULL).
+
+    Pointer jumping: every category holds a jump target and the links it spans;
+    each round replaces a category's target by its target's target, doubling the
+    reach, and a category whose target is a chain end (a root, or a category whose
+    parent is missing) keeps it. After ``ceil(log2(n + 1)) + 1`` rounds every acyclic
+    chain has reached its end, whatever its length; categories still unresolved run
+    into a cycle. Each round is one self-join of the category table, written to the
+    work folder so the plan does not grow with the rounds.
+    """
+    cats = ledger.categories.select("category_id", "parent_id")
+    n = cats.count()
+    parents = broadcast_if_small(cats.select(F.col("category_id").alias("parent_id"), F.lit(True).alias("known")))
+    ends_here = F.col("parent_id").isNull() | F.col("known").isNull()
+    state = cats.join(parents, "parent_id", "left").select(
+        "category_id",
+        F.when(ends_here, F.col("category_id")).otherwise(F.col("parent_id")).alias("t"),
+        F.when(ends_here, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("d"),
+        ends_here.alias("done"),
+        (F.col("parent_id").isNotNull() & F.col("known").isNull()).alias("broken"),
     )
-    cycle = F.col("md") > n
-    out = per.select(
+    state = materialize(state, "category_jumps")
+    small = n <= BROADCAST_MAX_ROWS  # the jump table always holds one row per category
+    for _ in range(math.ceil(math.log2(n + 1)) + 1):
+        a, b = state.alias("a"), (F.broadcast(state) if small else state).alias("b")
+        step = a.join(b, F.col("a.t") == F.col("b.category_id"), "left").select(
+            F.col("a.category_id").alias("category_id"),
+            F.when(F.col("a.done"), F.col("a.t")).otherwise(F.col("b.t")).alias("t"),
+            F.when(F.col("a.done"), F.col("a.d")).otherwise(F.col("a.d") + F.col("b.d")).alias("d"),
+            F.when(F.col("a.done"), F.lit(True)).otherwise(F.col("b.done")).alias("done"),
+            F.when(F.col("a.done"), F.col("a.broken")).otherwise(F.col("b.broken")).alias("broken"),
+        )
+        state = materialize(step, "category_jumps")
+    out = state.select(
         "category_id",
-        F.when(~cycle, F.col("root")).alias("root_id"),
-        F.when(~cycle, F.col("me")).alias("depth"),
-        (~cycle & (F.col("md") > F.col("me"))).alias("broken_link"),
-        cycle.alias("on_cycle"),
+        F.when(F.col("done"), F.col("t")).alias("root_id"),
+        F.when(F.col("done"), F.col("d")).alias("depth"),
+        (F.col("done") & F.col("broken")).alias("broken_link"),
+        (~F.col("done")).alias("on_cycle"),
     )
     return typed(
         out.orderBy("category_id"),
