@@ -89,9 +89,6 @@ def dashboard_refresh(ledger: Ledger, target: str) -> DataFrame:
 
 # --- Report workbook -------------------------------------------------------------------
 
-REPORT_SHEETS = ("Monthly Revenue", "Gross Margin", "Budget vs Actual")
-
-
 def _sheet_folder(target: str, sheet: str, period: str) -> str:
     return f"{target}/{sheet.lower().replace(' ', '_')}/period={period}"
 
@@ -125,9 +122,6 @@ def kpi_workbook_export(ledger: Ledger, target: str, period: str, year: int = re
 
 # --- Stored monthly summary -------------------------------------------------------------
 
-SUMMARY_KEYS = ["fiscal_month", "department_id", "account_id", "side"]
-
-
 def summary_rows(postings: DataFrame) -> DataFrame:
     """Sums and counts by month, department, account and side (DEBIT or CREDIT)."""
     p = postings.where(F.col("transaction_date").isNotNull()).withColumn("side", side()).where(

@@ -126,12 +126,10 @@ def stable_surrogate_keys(batch: DataFrame, existing: DataFrame, id_col: str, ne
 
 # --- Budget submissions ---------------------------------------------------------------
 
-# Reasons a budget submission is quarantined, in the order they are checked.
-INVALID_REASONS = ("unknown_department", "unknown_account", "bad_month", "missing_amount")
-
-
 def classify_submissions(submissions: DataFrame, ledger: Ledger) -> DataFrame:
-    """Submissions with ``reason``: NULL when valid, else the first failed rule."""
+    """Submissions with ``reason``: NULL when valid, else the first failed rule, checked
+    in this order: ``unknown_department``, ``unknown_account``, ``bad_month`` (outside
+    1-12), ``missing_amount``."""
     depts = ledger.dim("departments").select("department_id", F.lit(True).alias("dept_ok"))
     accts = ledger.dim("accounts").select("account_id", F.lit(True).alias("acct_ok"))
     s = submissions.join(depts, "department_id", "left").join(accts, "account_id", "left")
@@ -181,12 +179,13 @@ def budget_submission_merge(store: LedgerStore, submissions: DataFrame, ledger:
 
 # --- CSV feed ingest -------------------------------------------------------------------
 
-# Reasons a parsed feed line is rejected, in the order they are checked.
-FEED_REJECT_REASONS = ("missing_field", "bad_side", "unknown_department", "unknown_account", "description_too_long")
-
-
 def validate_feed_rows(rows: DataFrame, ledger: Ledger) -> DataFrame:
-    """Typed feed rows with ``reason`` NULL when acceptable, and the side normalised."""
+    """Typed feed rows with ``reason`` NULL when acceptable, and the side normalised.
+
+    Rejection reasons, checked in this order: ``missing_field`` (date, department,
+    account, amount or side), ``bad_side``, ``unknown_department``,
+    ``unknown_account``, ``description_too_long`` (over 255 characters).
+    """
     depts = ledger.dim("departments").select("department_id", F.lit(True).alias("dept_ok"))
     accts = ledger.dim("accounts").select("account_id", F.lit(True).alias("acct_ok"))
     r = rows.withColumn("transaction_type", side()).join(depts, "department_id", "left").join(
