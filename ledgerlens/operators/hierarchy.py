@@ -1,10 +1,9 @@
 """The category tree: ancestry of each category and subtree rollups of postings.
 
-Ancestry uses pointer jumping, so its rounds grow with the logarithm of the longest
-chain. Subtree rollups need every (category, ancestor) pair, which a recursive query
-produces as a loop of joins against the category table (a dimension); that walk is
-bounded by the number of categories plus one step, so a cycle ends the loop instead
-of running forever and is then recognised by its length.
+Both work by doubling over the parent links: pointer jumping for ancestry, binary
+lifting for subtree totals. Each round is a join over one row per category (a
+dimension) written to the work folder, and the number of rounds grows with the
+logarithm of the number of categories, so chains of any length cost a few rounds.
 """
 
 from __future__ import annotations
@@ -16,58 +15,34 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import CREDIT, DEBIT, side
 from ledgerlens.functions.money import typed, zero
-from ledgerlens.model import BROADCAST_MAX_ROWS, Ledger, broadcast_if_small
+from ledgerlens.model import BROADCAST_MAX_ROWS, Ledger
 from ledgerlens.session import materialize
 
-_CHAIN = """
-WITH RECURSIVE chain(category_id, cur, depth) AS (
-  SELECT category_id, category_id, 0 FROM {cats}
-  UNION ALL
-  SELECT ch.category_id, c.parent_id, ch.depth + 1
-  FROM chain ch JOIN {cats} c ON c.category_id = ch.cur
-  WHERE c.parent_id IS NOT NULL AND ch.depth <= {bound}
-)
-SELECT category_id, cur, depth FROM chain
-"""
-
-
 class CategoryCycle(ValueError):
     """The parent links of the category tree contain a cycle."""
 
 
-def category_chains(ledger: Ledger) -> tuple[DataFrame, int]:
-    """Every (category, category reached, links followed) along each parent chain.
-
-    Returns the chain rows and ``n``, the number of categories. An acyclic chain
-    follows at most ``n`` links (the last may name a missing parent); a chain still
-    going after ``n + 1`` links has revisited a category.
-    """
-    spark = ledger.categories.sparkSession
-    cats = ledger.categories.select("category_id", "parent_id")
-    n = cats.count()
-    limit_key = "spark.sql.cteRecursionLevelLimit"
-    current = int(spark.conf.get(limit_key, "100"))
-    if current < n + 3:
-        spark.conf.set(limit_key, str(n + 3))
-    chain = spark.sql(_CHAIN.format(cats="{cats}", bound=n), cats=cats)
-    return chain, n
+def _rounds(n: int) -> int:
+    """Doubling rounds that cover any chain among ``n`` categories."""
+    return math.ceil(math.log2(n + 1)) + 1
 
 
-def category_ancestry(ledger: Ledger) -> DataFrame:
-    """Per category: top ancestor, depth, whether the chain ends at a missing parent,
-    and whether it runs into a cycle (then ancestor and depth are NULL).
+def ancestry_jumps(ledger: Ledger) -> tuple[DataFrame, int]:
+    """Final pointer-jumping state per category: ``t`` (chain end, or a category on a
+    cycle when ``done`` is false), ``d`` (links followed), ``done`` and ``broken``.
 
-    Pointer jumping: every category holds a jump target and the links it spans;
-    each round replaces a category's target by its target's target, doubling the
-    reach, and a category whose target is a chain end (a root, or a category whose
-    parent is missing) keeps it. After ``ceil(log2(n + 1)) + 1`` rounds every acyclic
-    chain has reached its end, whatever its length; categories still unresolved run
-    into a cycle. Each round is one self-join of the category table, written to the
-    work folder so the plan does not grow with the rounds.
+    Every category starts pointing at its parent (or at itself when its parent is
+    NULL or missing, which ends its chain); each round replaces the target by the
+    target's target, doubling the reach. After :func:`_rounds` rounds every acyclic
+    chain has reached its end; an unresolved category's target lies on the cycle its
+    chain runs into. Each round is one self-join of the category table, written to
+    the work folder so the plan does not grow with the rounds.
     """
     cats = ledger.categories.select("category_id", "parent_id")
     n = cats.count()
-    parents = broadcast_if_small(cats.select(F.col("category_id").alias("parent_id"), F.lit(True).alias("known")))
+    small = n <= BROADCAST_MAX_ROWS  # every table here holds one row per category
+    parents = cats.select(F.col("category_id").alias("parent_id"), F.lit(True).alias("known"))
+    parents = F.broadcast(parents) if small else parents
     ends_here = F.col("parent_id").isNull() | F.col("known").isNull()
     state = cats.join(parents, "parent_id", "left").select(
         "category_id",
@@ -77,8 +52,7 @@ def category_ancestry(ledger: Ledger) -> DataFrame:
         (F.col("parent_id").isNotNull() & F.col("known").isNull()).alias("broken"),
     )
     state = materialize(state, "category_jumps")
-    small = n <= BROADCAST_MAX_ROWS  # the jump table always holds one row per category
-    for _ in range(math.ceil(math.log2(n + 1)) + 1):
+    for _ in range(_rounds(n)):
         a, b = state.alias("a"), (F.broadcast(state) if small else state).alias("b")
         step = a.join(b, F.col("a.t") == F.col("b.category_id"), "left").select(
             F.col("a.category_id").alias("category_id"),
@@ -88,6 +62,17 @@ def category_ancestry(ledger: Ledger) -> DataFrame:
             F.when(F.col("a.done"), F.col("a.broken")).otherwise(F.col("b.broken")).alias("broken"),
         )
         state = materialize(step, "category_jumps")
+    return state, n
+
+
+def category_ancestry(ledger: Ledger) -> DataFrame:
+    """Per category: top ancestor, depth, whether the chain ends at a missing parent,
+    and whether it runs into a cycle (then ancestor and depth are NULL).
+
+    Computed by pointer jumping (:func:`ancestry_jumps`), so the number of rounds grows
+    with the logarithm of the longest chain, whatever its length.
+    """
+    state, _ = ancestry_jumps(ledger)
     out = state.select(
         "category_id",
         F.when(F.col("done"), F.col("t")).alias("root_id"),
@@ -124,31 +109,64 @@ def category_tree_rollup(ledger: Ledger) -> DataFrame:
 
     Raises :class:`CategoryCycle` naming a category on the cycle when parent links
     loop, before any result is produced.
+
+    Subtree totals by binary lifting: in round ``k`` each category holds the totals
+    of its descendants less than ``2^k`` links below it and its ancestor exactly
+    ``2^k`` links up. A round adds, to each category, the totals held by the
+    categories whose ``2^k``-ancestor it is (those cover the descendants ``2^k`` to
+    ``2^(k+1) - 1`` links below), and squares the jump. :func:`_rounds` rounds cover
+    any depth, and every round is a pair of joins over one row per category.
     """
-    chain, n = category_chains(ledger)
-    on_cycle = chain.where((F.col("cur") == F.col("category_id")) & (F.col("depth") > 0))
-    hit = on_cycle.select("category_id").orderBy("category_id").limit(1).collect()
+    jumps, n = ancestry_jumps(ledger)
+    hit = jumps.where(~F.col("done")).select("t").orderBy("t").limit(1).collect()
     if hit:
-        raise CategoryCycle(f"category parent links form a cycle through category {hit[0]['category_id']}")
-    existing = ledger.categories.select(F.col("category_id").alias("cur"))
-    closure = chain.join(F.broadcast(existing), "cur", "left_semi")
+        raise CategoryCycle(f"category parent links form a cycle through category {hit[0]['t']}")
+    small = n <= BROADCAST_MAX_ROWS  # every table here holds one row per category
+
+    def per_category(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    cats = ledger.categories.select("category_id", "parent_id", "category_name")
+    known = per_category(cats.select(F.col("category_id").alias("parent_id"), F.lit(True).alias("known")))
     own = own_totals(ledger)
-    subtree = (
-        closure.join(own, "category_id", "inner")
-        .groupBy(F.col("cur").alias("category_id"))
-        .agg(F.sum("debit_total").alias("subtree_debit"), F.sum("credit_total").alias("subtree_credit"))
+    state = (
+        cats.join(known, "parent_id", "left")
+        .join(per_category(own), "category_id", "left")
+        .select(
+            "category_id",
+            F.when(F.col("known"), F.col("parent_id")).alias("up"),
+            F.coalesce("debit_total", zero()).cast("decimal(35,2)").alias("sd"),
+            F.coalesce("credit_total", zero()).cast("decimal(35,2)").alias("sc"),
+        )
     )
-    cats = ledger.categories.select("category_id", "category_name")
+    state = materialize(state, "category_subtrees")
+    for _ in range(_rounds(n)):
+        gathered = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("category_id")).agg(
+            F.sum("sd").alias("add_d"), F.sum("sc").alias("add_c")
+        )
+        further = state.select(F.col("category_id").alias("up"), F.col("up").alias("up2"))
+        step = (
+            state.join(per_category(gathered), "category_id", "left")
+            .join(per_category(further), "up", "left")
+            .select(
+                "category_id",
+                F.col("up2").alias("up"),
+                (F.col("sd") + F.coalesce("add_d", zero())).cast("decimal(35,2)").alias("sd"),
+                (F.col("sc") + F.coalesce("add_c", zero())).cast("decimal(35,2)").alias("sc"),
+            )
+        )
+        state = materialize(step, "category_subtrees")
     out = (
-        cats.join(own, "category_id", "left")
-        .join(subtree, "category_id", "left")
+        cats.select("category_id", "category_name")
+        .join(own, "category_id", "left")
+        .join(state, "category_id", "left")
         .select(
             "category_id",
             "category_name",
             F.coalesce("debit_total", zero()).alias("debit_total"),
             F.coalesce("credit_total", zero()).alias("credit_total"),
-            F.coalesce("subtree_debit", zero()).alias("subtree_debit"),
-            F.coalesce("subtree_credit", zero()).alias("subtree_credit"),
+            F.coalesce("sd", zero()).alias("subtree_debit"),
+            F.coalesce("sc", zero()).alias("subtree_credit"),
         )
     )
     return typed(
