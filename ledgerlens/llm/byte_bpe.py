@@ -30,19 +30,31 @@ from ledgerlens.llm.rows import read_documents
 
 # How texts are split before encoding; the rank files belong to this pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_REMEMBERED = 1_000_000
+# Pieces, and pairs of neighbours, that one encoder remembers before it starts anew.
+MAX_REMEMBERED = 250_000
 MAX_REMEMBERED_CHARS = 64
 ENCODED = "doc_id bigint, ids binary"
 
 
+def token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return tokens
+
+
+def decode(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ``ids`` stand for."""
+    return b"".join(map(tokens.__getitem__, array("I", ids)))
+
+
 class BytePairEncoder:
-    """Encodes and decodes with the ranks of a vocabulary (token bytes to id)."""
+    """Encodes with the ranks of a vocabulary (token bytes to id)."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
-        self._bytes = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
-            self._bytes[i] = token
+        self._bytes = token_bytes(ranks)
         self._lengths = [len(token) for token in self._bytes]
         self._match = ahocorasick.Automaton()
         for token, i in ranks.items():
@@ -68,9 +80,6 @@ class BytePairEncoder:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, array("I", ids)))
-
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids that merging gives for the bytes of one piece."""
         if piece in self._ranks:
@@ -154,10 +163,20 @@ class BytePairEncoder:
         return parts
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The vocabulary in the content of a rank file."""
+    return {base64.b64decode(token): int(i) for token, i in map(bytes.split, rank_file.splitlines())}
+
+
 @lru_cache(maxsize=1)
 def byte_pair_encoder(rank_file: bytes) -> BytePairEncoder:
-    """The encoder of this Python process for the content of a rank file."""
-    return BytePairEncoder({base64.b64decode(t): int(i) for t, i in map(bytes.split, rank_file.splitlines())})
+    """The encoder of this Python process, so that tasks share what it remembers."""
+    return BytePairEncoder(read_ranks(rank_file))
+
+
+@lru_cache(maxsize=1)
+def _decoding_table(rank_file: bytes) -> list[bytes]:
+    return token_bytes(read_ranks(rank_file))
 
 
 def encoded_documents(documents: DataFrame, rank_file: bytes) -> DataFrame:
@@ -181,10 +200,11 @@ def decoded(ids: Column, rank_file: bytes) -> Column:
     """The bytes that ``ids`` stand for."""
 
     @F.pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
-        return column.map(byte_pair_encoder(rank_file).decode)
+    def to_bytes(column: pd.Series) -> pd.Series:
+        tokens = _decoding_table(rank_file)
+        return column.map(lambda x: decode(x, tokens))
 
-    return decode(ids)
+    return to_bytes(ids)
 
 
 def document_tokens(spark: SparkSession, location: str) -> DataFrame:

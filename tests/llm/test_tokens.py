@@ -54,7 +54,7 @@ def test_byte_pairs_match_merging(rank_file):
     for text in _odd_texts(2000):
         ids = own.encode(text)
         assert array("I", ids).tolist() == library.encode_ordinary(text), repr(text)
-        assert own.decode(ids) == text.encode()
+        assert byte_bpe.decode(ids, own._bytes) == text.encode()
 
 
 def test_encoded_documents(spark, rank_file):
