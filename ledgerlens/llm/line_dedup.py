@@ -56,7 +56,7 @@ def deduplicated_lines(documents: DataFrame, max_documents: int = MAX_DOCUMENTS,
     texts = documents.select(row_number().alias("row"), "doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     remaining = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.transform(kept, lambda i: F.get("lines", i)))
-    return texts.join(dropped, "row", "left").select(
+    return texts.join(dropped.hint("merge"), "row", "left").select(
         "doc_id",
         F.size("lines").cast("bigint").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
