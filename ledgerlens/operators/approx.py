@@ -32,7 +32,7 @@ def approx_distinct_references(ledger: Ledger, rsd: float = 0.01) -> DataFrame:
     mi = F.year("transaction_date") * 12 + F.month("transaction_date") - 1
     out = p.groupBy(mi.alias("mi")).agg(F.approx_count_distinct("reference_number", rsd).alias("n"))
     out = out.select("mi", month_key(F.col("mi")).alias("fiscal_month"), F.greatest("n", F.lit(1)).alias("distinct_references"))
-    return typed(out.coalesce(1).sortWithinPartitions("mi"), "fiscal_month string, distinct_references bigint")
+    return typed(out.repartition(1).sortWithinPartitions("mi"), "fiscal_month string, distinct_references bigint")
 
 
 def approx_amount_quantiles(ledger: Ledger) -> DataFrame:
@@ -46,7 +46,7 @@ def approx_amount_quantiles(ledger: Ledger) -> DataFrame:
     out = p.groupBy("account_id").agg(q.alias("q"), F.count(F.lit(1)).alias("row_count"))
     out = out.select("account_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"), "row_count")
     return typed(
-        out.coalesce(1).sortWithinPartitions("account_id"),
+        out.repartition(1).sortWithinPartitions("account_id"),
         "account_id bigint, p50 decimal(15,2), p90 decimal(15,2), p99 decimal(15,2), row_count bigint",
     )
 

@@ -16,12 +16,12 @@ def load_order() -> Column:
 def first_load(postings: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Keep, per ``key``, the copy with the smallest ``created_at`` (NULL counts as latest).
 
-    A hash aggregation with ``min_by``: each task keeps one candidate per id before
-    the shuffle, so copies never travel together and no id group is materialised.
+    Rows are brought together by key before they are grouped, so they are sorted only
+    once. Few rows are copies, so little would be saved by grouping before the shuffle.
     """
     cols = [c for c in postings.columns if c != key]
     best = F.min_by(F.struct(*cols), load_order()).alias("row")
-    return postings.groupBy(key).agg(best).select(key, *[F.col(f"row.{c}").alias(c) for c in cols])
+    return postings.repartition(key).groupBy(key).agg(best).select(key, *[F.col(f"row.{c}").alias(c) for c in cols])
 
 
 def posting_dedup(ledger: Ledger) -> DataFrame:

@@ -42,8 +42,10 @@ def year_range(year: int) -> Column:
 
 def small_sorted(df: DataFrame, *cols: str | Column) -> DataFrame:
     """Sort a result bounded by calendar periods or dimension rows in one task,
-    avoiding the sampling job of a range-partitioned sort."""
-    return df.coalesce(1).sortWithinPartitions(*cols)
+    avoiding the sampling job of a range-partitioned sort.
+
+    Only finished rows move to that task; what computes them stays parallel."""
+    return df.repartition(1).sortWithinPartitions(*cols)
 
 
 def monthly_summary(ledger: Ledger) -> DataFrame:

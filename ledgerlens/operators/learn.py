@@ -119,7 +119,7 @@ def revenue_forecast(ledger: Ledger, horizon: int = 12, clip: float = 10.0) -> D
         )
     )
     return typed(
-        out.coalesce(1).sortWithinPartitions("mi"),
+        out.repartition(1).sortWithinPartitions("mi"),
         "fiscal_month string, forecast_revenue decimal(25,2), trend decimal(25,2), seasonal decimal(25,2)",
     )
 

@@ -115,7 +115,12 @@ def kpi_workbook_export(ledger: Ledger, target: str, period: str, year: int = re
     spark = ledger.postings.sparkSession
     rows = []
     for sheet, df in report_datasets(ledger, year).items():
-        df.coalesce(1).write.mode("overwrite").option("header", "true").csv(_sheet_folder(target, sheet, period))
+        (
+            df.coalesce(1)
+            .write.mode("overwrite")
+            .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(_sheet_folder(target, sheet, period))
+        )
         rows.append((sheet, period, read_report(spark, target, sheet, period, df.schema).count()))
     return _manifest(spark, rows, "dataset string, period string, row_count bigint")
 
@@ -158,7 +163,8 @@ def _month_bounds(months: list[str]):
 def summary_refresh(postings: DataFrame, target: str, months: list[str] | None = None) -> None:
     """Build (``months`` None) or refresh the stored summary, partitioned by month.
 
-    Only the listed months' partitions are replaced (dynamic partition overwrite);
+    A full build replaces everything stored, so months that have vanished go too. A
+    refresh replaces only the listed months' partitions (dynamic partition overwrite);
     each listed month also gets a marker row, so a month with no postings left is
     replaced by an empty partition. The postings filter is a date range per month,
     which reaches the Parquet scan. A stopped run leaves the previous partitions, and
@@ -171,7 +177,7 @@ def summary_refresh(postings: DataFrame, target: str, months: list[str] | None =
     (
         rows.repartition("fiscal_month")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if months is None else "dynamic")
         .partitionBy("fiscal_month")
         .parquet(target)
     )

@@ -22,6 +22,7 @@ from ledgerlens.functions.ledger import CREDIT, DEBIT, side
 from ledgerlens.functions.money import local_time
 from ledgerlens.model import POSTING_COLUMNS, SCHEMAS, Ledger
 from ledgerlens.operators.quality import violations
+from ledgerlens.session import is_missing_path
 from ledgerlens.sources.csv_feed import FEED_ROW_COLUMNS, parse_feed
 from ledgerlens.sources.synth import synth_budgets, synth_postings
 
@@ -42,7 +43,9 @@ class LedgerStore:
         try:
             reader = self.spark.read.schema("load_id string").option("recursiveFileLookup", "true")
             marks = reader.json(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return []
         return sorted(r["load_id"] for r in marks.select("load_id").distinct().collect())
 
@@ -52,7 +55,9 @@ class LedgerStore:
             path = f"{self.root}/_loads/{load_id}/{name}"
             try:
                 self.spark.read.parquet(path).schema
-            except AnalysisException:
+            except AnalysisException as error:
+                if not is_missing_path(error):
+                    raise
                 continue
             paths.append(path)
         return paths
@@ -77,8 +82,8 @@ class LedgerStore:
         """Largest ``col`` of table ``name`` (0 when empty).
 
         One aggregate per stored part (the base table and each committed load), each
-        directly over its scan, so Parquet footers can answer them when aggregate
-        pushdown is on; the partial maxima are then combined.
+        directly over its scan and reading one column; the partial maxima are then
+        combined.
         """
         schema = SCHEMAS[name]
         parts = [self.base[name]] if name in self.base else []
@@ -163,17 +168,25 @@ def budget_submission_merge(store: LedgerStore, submissions: DataFrame, ledger:
     """Validate submissions, quarantine bad lines and add first submissions of new keys
     to budgets with fresh ids above the current maximum. Returns the budgets table.
 
-    A rerun with the same submissions finds every key present and commits nothing.
+    Each invalid submission is quarantined once, whether or not a key is new. A rerun
+    with the same submissions finds everything present and commits nothing.
     """
     budgets = store.table("budgets")
     bad = classify_submissions(submissions, ledger).where(F.col("reason").isNotNull())
+    bad = bad.select("submission_id", "reason").dropDuplicates(["submission_id"])
+    known = store.loaded("quarantine", bad.schema)
+    if known is not None:
+        known = known.select(F.col("submission_id").alias("known_id"))
+        bad = bad.join(known, F.col("submission_id").eqNullSafe(F.col("known_id")), "left_anti")
     new = budget_insert_ignore(budgets, submissions, ledger)
-    if new.limit(1).count() == 0:
-        return budgets
-    rows = surrogate_keys(new, store.max_id("budgets", "budget_id"), "budget_id").withColumn(
-        "created_at", local_time(load_time)
-    )
-    store.commit({"budgets": rows.select(*BUDGET_COLUMNS), "quarantine": bad.select("submission_id", "reason")})
+    tables = {}
+    if not new.isEmpty():
+        rows = surrogate_keys(new, store.max_id("budgets", "budget_id"), "budget_id")
+        tables["budgets"] = rows.withColumn("created_at", local_time(load_time)).select(*BUDGET_COLUMNS)
+    if not bad.isEmpty():
+        tables["quarantine"] = bad
+    if tables:
+        store.commit(tables)
     return store.table("budgets")
 
 
@@ -206,20 +219,23 @@ def validate_feed_rows(rows: DataFrame, ledger: Ledger) -> DataFrame:
 def feed_ingest(store: LedgerStore, lines: DataFrame, ledger: Ledger, load_time: dt.datetime) -> DataFrame:
     """Parse export files, quarantine rejects and append accepted lines to postings.
 
-    Files are identified by name: files recorded by a committed load are skipped, so
-    a rerun or a restart after a stop loads each file exactly once. Returns the
-    accepted feed rows of every committed load.
+    Lines are identified by file name and number: those recorded by a committed load are
+    skipped, so a rerun or a restart after a stop loads each line exactly once, also when
+    a file arrives in pieces. Returns the accepted feed rows of every committed load.
     """
-    done = store.loaded("files", "file_name string")
-    todo = lines if done is None else lines.join(done, "file_name", "left_anti")
+    done = store.loaded("lines", "file_name string, line_number bigint")
+    todo = lines
+    if done is not None:
+        done = done.select(F.col("file_name").alias("done_file"), F.col("line_number").alias("done_line"))
+        same = F.col("file_name").eqNullSafe(F.col("done_file")) & F.col("line_number").eqNullSafe(F.col("done_line"))
+        todo = lines.join(done, same, "left_anti")
     parsed = parse_feed(todo)
     checked = validate_feed_rows(parsed.where(F.col("reason").isNull()).drop("reason", "line"), ledger)
     accepted = checked.where(F.col("reason").isNull()).select(*FEED_ROW_COLUMNS)
     rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason").unionByName(
         checked.where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason")
     )
-    files = todo.select("file_name").distinct()
-    if files.limit(1).count() > 0:
+    if not todo.isEmpty():
         staged = f"{store.root}/_staging/{uuid.uuid4().hex}"
         accepted.write.parquet(staged)
         accepted_rows = store.spark.read.parquet(staged)
@@ -232,7 +248,7 @@ def feed_ingest(store: LedgerStore, lines: DataFrame, ledger: Ledger, load_time:
                 "feed_rows": accepted_rows,
                 "postings": postings.select(*POSTING_COLUMNS),
                 "quarantine": rejects,
-                "files": files,
+                "lines": todo.select("file_name", "line_number"),
             }
         )
     schema = ", ".join(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit ledger workloads: adaptive execution re-plans joins and
@@ -14,9 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # MIN, MAX and COUNT directly over a Parquet scan (the id maximum a load assigns
-    # new ids above, the row counts of a scan) come from file footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
     # Streaming state (seen transaction ids, running budget totals) kept in RocksDB
     # on local disk and checkpointed, rather than in executor memory.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,16 +37,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep stream checkpoints, staged outputs and lineage cuts under it, so it must
-    be on storage every executor can reach. It is read from the session; a session
-    that names none falls back to a folder under its warehouse directory (the other
-    location a session declares for shared tables).
+    be on storage every executor can reach. It is read from the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = f"{warehouse.rstrip('/')}/_ledgerlens_work"
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return str(root).rstrip("/")
 
 
@@ -57,6 +50,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the work folder and return it read back.
 

@@ -17,7 +17,8 @@ FEED_HEADER = "transaction_date,department_id,account_id,description,amount,tran
 FEED_FIELDS = FEED_HEADER.split(",")
 
 # One RFC 4180 field: quoted (quotes doubled inside) or unquoted without quotes or commas.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
+# It never steps back, so long fields need no stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 SEVEN_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{6}}$"
 
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -61,6 +61,8 @@ def synth_postings(ledger: Ledger, n: int, start: dt.date = dt.date(2023, 1, 1),
         .when(F.col("u_kind") < w[REVENUE] + w[EXPENSE], F.lit(EXPENSE))
         .otherwise(F.lit(COGS))
     )
+    bounded = all(ledger.bounded("departments", "accounts", "categories").values())
+    small = F.broadcast if bounded else lambda df: df
     depts = _numbered(ledger.dim("departments").select("department_id"), None, "department_id")
     n_depts = depts.count()
     accts = ledger.dim("accounts").select("account_id", "category_id", "account_name").join(
@@ -75,9 +77,9 @@ def synth_postings(ledger: Ledger, n: int, start: dt.date = dt.date(2023, 1, 1),
     rows = rows.withColumn("dept_idx", draw_int(draw(seed, "department", rid), n_depts)).withColumn(
         "acct_idx", draw_int(draw(seed, "account", rid), F.col("n_kind"))
     )
-    rows = rows.join(F.broadcast(depts.withColumnRenamed("idx", "dept_idx")), "dept_idx", "inner")
+    rows = rows.join(small(depts.withColumnRenamed("idx", "dept_idx")), "dept_idx", "inner")
     pick = accts.select(F.col("category_type").alias("kind"), F.col("idx").alias("acct_idx"), "account_id", "account_name")
-    rows = rows.join(F.broadcast(pick), ["kind", "acct_idx"], "inner")
+    rows = rows.join(small(pick), ["kind", "acct_idx"], "inner")
     amount = F.lit(None).cast("decimal(15,2)")
     for k, (lo, hi) in AMOUNT_RANGES.items():
         amount = F.when(F.col("kind") == k, _money(draw(seed, "amount", rid), lo, hi)).otherwise(amount)
