@@ -152,7 +152,8 @@ def clean_documents(documents: DataFrame) -> DataFrame:
     chars = F.when(F.col("frequent").isNull(), F.col("kept_row.n_chars")).otherwise(F.length(text))
     return (
         documents.select(F.struct("*").alias("kept_row"), row_number().alias("row"))
-        .join(verdicts, "row")
+        # A verdict for each row grows as the table does, so it is never broadcast.
+        .join(verdicts.hint("merge"), "row")
         .select(F.col("kept_row").withField("text", text).withField("n_chars", chars.cast("bigint")).alias("kept_row"))
         .select("kept_row.*")
     )
