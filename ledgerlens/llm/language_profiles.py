@@ -55,10 +55,14 @@ def most_frequent(found: np.ndarray, n: int = PROFILE_GRAMS) -> np.ndarray:
 
 def learn_profiles(labelled: DataFrame, n: int = PROFILE_GRAMS, sample: int = SAMPLE_DOCUMENTS) -> dict[str, list[int]]:
     """The profile of each language in ``labelled`` (doc_id, text, lang)."""
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    shares = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * F.col("share")
-    sampled = labelled.join(shares, "lang").where(drawn).select("lang", "text")
+    labelled = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
+    # One row for each language.
+    shares = {r["lang"]: sample / r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not shares:
+        return {}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share
+    sampled = labelled.where(drawn & F.col("text").isNotNull()).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
