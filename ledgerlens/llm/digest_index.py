@@ -69,10 +69,10 @@ def deduplicate(documents: DataFrame, index: str, load: str, buckets: int = INDE
         "texts",
     )
     new = texts.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
+    # Spark numbers buckets by this hash, so each bucket gets one file from one task.
     (
         new.select("digest", F.lit(load).alias("load"), "keep_row", "keep_id")
-        .repartition(buckets, "digest")
-        .sortWithinPartitions("digest")
+        .repartition(F.pmod(F.hash("digest"), F.lit(buckets)))
         .write.insertInto(index)
     )
     indexed = spark.table(index).withColumn("is_new", F.col("load") == load).drop("load")
