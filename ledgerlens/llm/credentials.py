@@ -63,7 +63,7 @@ def _hits(kind: str) -> Column:
 
 def candidates(documents: DataFrame) -> DataFrame:
     """row, doc_id and hits (all pattern matches) of every document; the text is read once."""
-    d = documents.select(row_number().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    d = documents.select(row_number(documents).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     d = d.withColumns({f"found_{k}": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in PATTERNS.items()})
     return d.select("row", "doc_id", F.concat(*[_hits(k) for k in KINDS]).alias("hits"))
 
@@ -147,7 +147,7 @@ def redact_documents(documents: DataFrame) -> DataFrame:
     text = F.when(F.col("spans").isNull(), F.col("kept_row.text")).otherwise(redacted(F.col("kept_row.text"), F.col("spans")))
     chars = F.when(F.col("spans").isNull(), F.col("kept_row.n_chars")).otherwise(F.length(text))
     return (
-        documents.select(F.struct("*").alias("kept_row"), row_number().alias("row"))
+        documents.select(F.struct("*").alias("kept_row"), row_number(documents).alias("row"))
         .join(spans, "row", "left")
         .select(F.col("kept_row").withField("text", text).withField("n_chars", chars.cast("bigint")).alias("kept_row"))
         .select("kept_row.*")

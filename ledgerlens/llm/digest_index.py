@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.rows import WHITE_RUN, read_documents, row_number
 from ledgerlens.session import materialize, work_path
 
-INDEX_SCHEMA = "digest binary, load string, keep_row bigint, keep_id bigint"
+INDEX_SCHEMA = "digest binary, load string, keep_row struct<file: bigint, position: bigint>, keep_id bigint"
 # Buckets of a new index. Choose it so that one bucket's digests fit a task.
 INDEX_BUCKETS = 64
 
@@ -44,7 +44,7 @@ def text_digests(documents: DataFrame) -> DataFrame:
     """One short row per document: row, doc_id, length and digest of the bare text."""
     text = F.coalesce("text", F.lit(""))
     return documents.select(
-        row_number().alias("row"),
+        row_number(documents).alias("row"),
         "doc_id",
         F.length(text).alias("n_chars"),
         F.unhex(F.sha2(F.regexp_replace(text, WHITE_RUN, ""), 256)).alias("digest"),

@@ -28,7 +28,7 @@ MIN_LINE_CHARS = 10
 
 def hashed_lines(documents: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
     """(row, doc_id, at, key) of every line long enough to be compared."""
-    numbered = documents.select(row_number().alias("row"), "doc_id", "text")
+    numbered = documents.select(row_number(documents).alias("row"), "doc_id", "text")
     lines = numbered.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     bare = lines.withColumn("line", stripped(F.col("line"))).where(F.length("line") >= min_chars)
     lower = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
@@ -53,7 +53,7 @@ def deduplicated_lines(documents: DataFrame, max_documents: int = MAX_DOCUMENTS,
         .groupBy("row")
         .agg(F.collect_list("at").alias("dropped"))
     )
-    texts = documents.select(row_number().alias("row"), "doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
+    texts = documents.select(row_number(documents).alias("row"), "doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     remaining = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.transform(kept, lambda i: F.get("lines", i)))
     return texts.join(dropped.hint("merge"), "row", "left").select(

@@ -69,7 +69,7 @@ def measured(documents: DataFrame) -> DataFrame:
     Reads every text once; what follows works on these short rows.
     """
     d = documents.select(
-        row_number().alias("row"), "doc_id", F.col("source").alias("host"), F.coalesce("text", F.lit("")).alias("text")
+        row_number(documents).alias("row"), "doc_id", F.col("source").alias("host"), F.coalesce("text", F.lit("")).alias("text")
     )
     d = d.withColumns(
         {"tokens": words(F.col("text")), "lines": F.filter(F.split("text", "\n"), lambda x: F.length(stripped(x)) > 0)}
@@ -151,7 +151,7 @@ def clean_documents(documents: DataFrame) -> DataFrame:
     text = F.when(F.col("frequent").isNull(), F.col("kept_row.text")).otherwise(F.array_join(lines, "\n"))
     chars = F.when(F.col("frequent").isNull(), F.col("kept_row.n_chars")).otherwise(F.length(text))
     return (
-        documents.select(F.struct("*").alias("kept_row"), row_number().alias("row"))
+        documents.select(F.struct("*").alias("kept_row"), row_number(documents).alias("row"))
         # A verdict for each row grows as the table does, so it is never broadcast.
         .join(verdicts.hint("merge"), "row")
         .select(F.col("kept_row").withField("text", text).withField("n_chars", chars.cast("bigint")).alias("kept_row"))

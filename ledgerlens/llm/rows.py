@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,22 @@ def words(text: Column) -> Column:
     return F.when(F.length(bare) > 0, F.split(bare, WHITE_RUN)).otherwise(F.array().cast("array<string>"))
 
 
-def row_number() -> Column:
-    """A number for each row, by partition and position.
+def row_number(table: DataFrame) -> Column:
+    """Identifies each row of ``table`` by its file and its position there.
 
-    The same row gets the same number whenever a stored table is read again with
-    unchanged session settings, also when a lost task is repeated. Steps that decide
-    about rows rely on this to find them again without a unique column.
+    The same row gets the same value however often the files are read, with any number
+    of executors and any split of the files. Steps that decide about rows rely on this
+    to find them again without a unique column. A table that does not come straight from
+    files is numbered by partition and position instead; persist or write it first if it
+    would not be computed alike twice.
     """
-    return F.monotonically_increasing_id()
+    try:
+        place = table.metadataColumn("_metadata")
+    except AnalysisException:
+        file, position = F.lit(0).cast("bigint"), F.monotonically_increasing_id()
+    else:
+        file, position = F.xxhash64(place["file_path"]), place["row_index"]
+    return F.struct(file.alias("file"), position.alias("position"))
 
 
 def without_rows(table: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -41,5 +50,5 @@ def without_rows(table: DataFrame, dropped: DataFrame) -> DataFrame:
 
     Every column of ``table`` passes through untouched, whatever its name.
     """
-    numbered = table.select(F.struct("*").alias("kept_row"), row_number().alias("row"))
+    numbered = table.select(F.struct("*").alias("kept_row"), row_number(table).alias("row"))
     return numbered.join(dropped.select("row"), "row", "left_anti").select("kept_row.*")

@@ -59,7 +59,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return documents.select(row_number().alias("row"), "doc_id", simhash("text").alias("fingerprint"))
+    return documents.select(row_number(documents).alias("row"), "doc_id", simhash("text").alias("fingerprint"))
 
 
 def _segments(n: int) -> list[tuple[int, int]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import credentials, digest_index, line_dedup, line_frequency, simhash
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.rows import without_rows
+from ledgerlens.llm.rows import row_number, without_rows
 from ledgerlens.session import work_path
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, key string"
@@ -285,7 +285,20 @@ def test_empty_tables(none):
 
 
 def test_rows_are_dropped_whatever_the_column_names(documents):
-    number = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id").where("doc_id = 10")
+    number = documents.select(row_number(documents).alias("row"), "doc_id").where("doc_id = 10")
     left = without_rows(documents, number)
     assert left.schema == documents.schema
     assert left.count() == documents.count() - 2
+
+
+def test_rows_keep_their_number_when_files_are_split_differently(spark, tmp_path):
+    spark.range(40_000).repartition(3).write.option("parquet.block.size", 4096).parquet(str(tmp_path / "t"))
+    numbers, split = [], "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    for size in (before, "20k"):
+        spark.conf.set(split, size)
+        table = spark.read.parquet(str(tmp_path / "t"))
+        numbers.append((table.rdd.getNumPartitions(), {tuple(r.row): r.id for r in table.select(row_number(table).alias("row"), "id").collect()}))
+    spark.conf.set(split, before)
+    assert numbers[0][0] < numbers[1][0]
+    assert numbers[0][1] == numbers[1][1] and len(numbers[0][1]) == 40_000
