@@ -33,6 +33,7 @@ from ledgerlens.functions import sqltext as q
 from ledgerlens.functions.money import month_key, pct, typed, zero
 from ledgerlens.model import Ledger
 from ledgerlens.operators import kpis
+from ledgerlens.session import materialize
 
 def net():
     """Net profit of a row carrying the three measures."""
@@ -267,7 +268,7 @@ def cash_flow_projection(ledger: Ledger, window: int = 3, horizon: int = 3) -> D
     last trailing mean for ``horizon`` months. A proxy for cash, since the ledger
     keeps no cash account.
 
-    Postings are scanned and aggregated once, to one row per month. The month spine
+    Postings are scanned and aggregated once, to a written table of one row per month. The month spine
     (first month to last month plus the horizon, at most one row per calendar month
     of the date range) is joined to those sums, and windows over the spine compute
     the running figures and fill the projected months.
@@ -279,7 +280,7 @@ def cash_flow_projection(ledger: Ledger, window: int = 3, horizon: int = 3) -> D
     )
     signed = F.when(F.col("side") == CREDIT, F.col("amount")).otherwise(-F.col("amount"))
     mi = F.year("transaction_date") * 12 + F.month("transaction_date") - 1
-    flows = rows.groupBy(mi.alias("mi")).agg(F.coalesce(F.sum(signed), zero()).alias("flow"))
+    flows = materialize(rows.groupBy(mi.alias("mi")).agg(F.coalesce(F.sum(signed), zero()).alias("flow")), "monthly_flows")
     spine = (
         flows.agg(F.min("mi").alias("lo"), F.max("mi").alias("hi"))
         .where(F.col("lo").isNotNull())

@@ -128,7 +128,7 @@ def category_tree_rollup(ledger: Ledger) -> DataFrame:
 
     cats = ledger.categories.select("category_id", "parent_id", "category_name")
     known = per_category(cats.select(F.col("category_id").alias("parent_id"), F.lit(True).alias("known")))
-    own = own_totals(ledger)
+    own = materialize(own_totals(ledger), "category_totals")
     state = (
         cats.join(known, "parent_id", "left")
         .join(per_category(own), "category_id", "left")

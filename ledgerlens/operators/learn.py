@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ledger import DEBIT, EXPENSE, classified, monthly_revenue
 from ledgerlens.functions.money import month_key, typed
 from ledgerlens.model import Ledger
+from ledgerlens.session import materialize
 
 TRAIN_BEFORE = dt.date(2024, 1, 1)
 EVAL_FROM, EVAL_TO = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
@@ -146,7 +147,7 @@ def department_spend_clusters(ledger: Ledger, k: int = 4, seed: int = 11) -> Dat
     per department after aggregation); k-means groups similar mixes. Output: one row
     per department with its cluster and its largest expense category.
     """
-    shares = expense_mix(ledger)
+    shares = materialize(expense_mix(ledger), "expense_shares")
     wide = shares.groupBy("department_id", "department_name").pivot("category_id").agg(F.first("share"))
     feats = [c for c in wide.columns if c not in ("department_id", "department_name")]
     wide = wide.fillna(0.0, subset=feats)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlens.operators import analysis, dashboard, kpis, reports
+from ledgerlens.operators import analysis, dashboard, hierarchy, kpis, learn, reports
 
 
 def plan_text(df) -> str:
@@ -30,3 +30,8 @@ def test_year_filter_reaches_scan(ledger):
 def test_scan_reads_only_needed_columns(ledger):
     plan = plan_text(kpis.monthly_summary(ledger))
     assert "ReadSchema: struct<transaction_date:date,account_id:bigint,amount:decimal(15,2),transaction_type:string>" in plan
+
+
+@pytest.mark.parametrize("fn", [analysis.cash_flow_projection, hierarchy.category_tree_rollup, learn.department_spend_clusters])
+def test_later_steps_start_from_written_totals(ledger, fn):
+    assert "postings.parquet" not in plan_text(fn(ledger))
