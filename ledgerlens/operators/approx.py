@@ -1,8 +1,8 @@
 """Sketches, samples and robust statistics over postings.
 
 None of these gathers a group into one task: distinct counts and quantiles use
-mergeable sketches, the exact median narrows each group to a thin band of values
-around the target rank before ranking, and the stratified sample ranks only the
+mergeable sketches, the exact median counts the distinct values in a thin band around
+the middle ranks, and the stratified sample ranks only the
 rows of one hash bucket per stratum.
 """
 
@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import month_key, typed
-from ledgerlens.model import POSTING_COLUMNS, Ledger, broadcast_if_small, fits_broadcast
+from ledgerlens.model import POSTING_COLUMNS, Ledger, broadcast_if_small
 from ledgerlens.session import materialize
 from ledgerlens.sources.synth import draw
 
 # Relative rank accuracy of the quantile sketches (rank error <= n / SKETCH_ACCURACY).
 SKETCH_ACCURACY = 10_000
-# Equal-width buckets that narrow a median bracket before ranking.
-HISTOGRAM_BUCKETS = 4096
 # Hash buckets per stratum for exact-size sampling.
 SAMPLE_BUCKETS = 1 << 20
 
@@ -105,102 +103,65 @@ def stratified_audit_sample(ledger: Ledger, fraction: float = 0.01, seed: int =
     return stratified_sample(ledger.postings.select(*POSTING_COLUMNS), "department_id", fraction, seed)
 
 
+def _middle_values(values: DataFrame, brackets: DataFrame) -> DataFrame:
+    """``g, median`` for the groups whose middle ranks lie within their bracket.
+
+    Equal values are counted before they are ordered, so the ranking sees one row per
+    distinct value of the bracket and one for everything below it.
+    """
+    within = values.join(brackets, "g").where(F.col("v") <= F.col("hi"))
+    counts = within.groupBy("g", "k1", "k2", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("v")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    # The count of the values below the bracket (null) comes first.
+    running = Window.partitionBy("g").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("upto", F.sum("c").over(running))
+    middle = ranked.groupBy("g", "k1").agg(
+        F.coalesce(F.max(F.when(F.col("v").isNull(), F.col("upto"))), F.lit(0)).alias("below"),
+        F.min(F.when(F.col("upto") >= F.col("k1"), F.col("v"))).alias("a"),
+        F.min(F.when(F.col("upto") >= F.col("k2"), F.col("v"))).alias("b"),
+    )
+    return middle.where("below < k1 AND b IS NOT NULL").select("g", ((F.col("a") + F.col("b")) / 2).alias("median"))
+
+
 def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values for an
-    even count), as ``group, median``.
-
-    No group is ever ranked whole (unless its first bracket misses, which only
-    happens for small groups):
-
-    1. a quantile sketch per group brackets the middle ranks, and exact counts of
-       values below and up to the bracket confirm it holds them;
-    2. a histogram of ``HISTOGRAM_BUCKETS`` equal-width buckets over the bracket
-       finds the buckets that hold the middle ranks;
-    3. only the rows of those buckets are ranked.
-
-    The bracket holds about ``8 / SKETCH_ACCURACY`` of a group and the buckets a
-    further ``1 / HISTOGRAM_BUCKETS`` of that, so even a group holding a third of all
-    rows is ranked over a few rows per million. The per-group tables of each step
-    (one row per group) are written once and broadcast after a size check, so the
-    value rows are never shuffled for these joins.
+    even count), as ``group, median``, from two passes over ``df``.
+
+    The first pass keeps a quantile sketch per group, which brackets the middle ranks.
+    The second counts the distinct values within the bracket, about
+    ``8 / SKETCH_ACCURACY`` of a group's ranks, and all values below it together. The
+    counts show whether a bracket holds the middle ranks; a group where it does not is
+    counted again over all its values.
+
+    The brackets (one row per group) are broadcast after a size check, so the value
+    rows are never shuffled for the join.
     """
     delta = 4.0 / SKETCH_ACCURACY
     v = df.select(F.col(group).alias("g"), F.col(value).alias("v"))
-    stats = v.groupBy("g").agg(
+    sketches = v.groupBy("g").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("vmin"),
-        F.max("v").alias("vmax"),
-        F.percentile_approx("v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], SKETCH_ACCURACY).alias("br"),
-    ).select(
-        "g",
-        ((F.col("n") + 1) / 2).cast("bigint").alias("k1"),
-        ((F.col("n") / 2).cast("bigint") + 1).alias("k2"),
-        "vmin",
-        "vmax",
-        F.col("br")[0].alias("lo"),
-        F.col("br")[1].alias("hi"),
-    )
-    stats = materialize(stats, "median_sketch")
-    # Every later per-group table has at most one row per group, like this one.
-    small = fits_broadcast(stats)
-
-    def per_group(table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if small else table
-
-    stats = per_group(stats)
-    checked = v.join(stats, "g").groupBy("g", "k1", "k2", "vmin", "vmax", "lo", "hi").agg(
-        F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"),
-        F.count(F.when(F.col("v") <= F.col("hi"), 1)).alias("upto"),
-    )
-    ok = (F.col("below") < F.col("k1")) & (F.col("k2") <= F.col("upto"))
-    bracket = checked.select(
-        "g",
-        "k1",
-        "k2",
-        F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("offset"),
-    )
-    bracket = per_group(materialize(bracket, "median_bracket"))
-    span = (F.col("hi") - F.col("lo")).cast("double")
-    bucket = F.when(
-        span > 0,
-        F.least(F.floor((F.col("v") - F.col("lo")).cast("double") / span * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1)),
-    ).otherwise(F.lit(0)).cast("int")
-
-    def in_band(rows: DataFrame, per_group: DataFrame) -> DataFrame:
-        return rows.join(per_group, "g").where(F.col("v").between(F.col("lo"), F.col("hi"))).withColumn("b", bucket)
-
-    hist = in_band(v, bracket).groupBy("g", "k1", "k2", "offset", "b").agg(F.count(F.lit(1)).alias("c"))
-    running = F.sum("c").over(Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, 0))
-    cum = hist.withColumn("incl", F.col("offset") + running).withColumn("before", F.col("incl") - F.col("c"))
-
-    def holds(k: str):
-        return (F.col("before") < F.col(k)) & (F.col(k) <= F.col("incl"))
-
-    edges = cum.groupBy("g").agg(
-        F.min(F.when(holds("k1"), F.col("b"))).alias("b1"),
-        F.max(F.when(holds("k2"), F.col("b"))).alias("b2"),
-        F.min(F.when(holds("k1"), F.col("before"))).alias("start"),
-    )
-    edges = per_group(materialize(edges.join(bracket, "g"), "median_buckets"))
-    picked = in_band(v, edges).where(F.col("b").between(F.col("b1"), F.col("b2")))
-    pos = F.col("start") + F.row_number().over(Window.partitionBy("g").orderBy("v"))
-    ranked = picked.withColumn("pos", pos).where((F.col("pos") == F.col("k1")) | (F.col("pos") == F.col("k2")))
-    mid = ranked.groupBy("g").agg(
-        F.max(F.when(F.col("pos") == F.col("k1"), F.col("v"))).alias("a"),
-        F.max(F.when(F.col("pos") == F.col("k2"), F.col("v"))).alias("b"),
+        F.min("v").alias("lowest"),
+        F.max("v").alias("highest"),
+        F.percentile_approx("v", [0.5 - delta, 0.5 + delta], SKETCH_ACCURACY).alias("around"),
     )
-    return mid.select(F.col("g").alias(group), ((F.col("a") + F.col("b")) / 2).alias("median"))
+    sketches = materialize(sketches, "median_sketch")
+    ranks = [F.expr("(n + 1) DIV 2").alias("k1"), F.expr("n DIV 2 + 1").alias("k2")]
+    brackets = sketches.select("g", *ranks, F.col("around")[0].alias("lo"), F.col("around")[1].alias("hi"))
+    medians = materialize(_middle_values(v, broadcast_if_small(brackets)), "medians")
+    missed = sketches.join(medians, "g", "left_anti")
+    if not missed.isEmpty():
+        whole = missed.select("g", *ranks, F.col("lowest").alias("lo"), F.col("highest").alias("hi"))
+        medians = medians.unionByName(materialize(_middle_values(v, broadcast_if_small(whole)), "medians"))
+    return medians.withColumnRenamed("g", group)
 
 
 def amount_outliers(ledger: Ledger, threshold: float = 10.0) -> DataFrame:
     """Postings far from their account's typical amount by the robust z-score
     ``|amount - median| / MAD`` (median absolute deviation), above ``threshold``.
 
-    The per-account medians and deviations (one row per account) are each written
-    once to the work folder, so the later passes start from them instead of
-    recomputing them.
+    The medians and deviations (one row per account) come from written tables, so the
+    last pass does not recompute them.
     """
     p = ledger.postings.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull()).select(
         "transaction_id", "account_id", "amount"
@@ -208,10 +169,10 @@ def amount_outliers(ledger: Ledger, threshold: float = 10.0) -> DataFrame:
     med = exact_median(p, "account_id", "amount").select(
         "account_id", F.col("median").cast("decimal(16,3)").alias("median_amount")
     )
-    med = broadcast_if_small(materialize(med, "amount_outliers_median"))
+    med = broadcast_if_small(med)
     dev = p.join(med, "account_id").withColumn("dev", F.abs(F.col("amount") - F.col("median_amount")))
     mad = exact_median(dev, "account_id", "dev").select("account_id", F.col("median").cast("decimal(17,4)").alias("mad"))
-    stats = broadcast_if_small(materialize(med.join(mad.where(F.col("mad") > 0), "account_id"), "amount_outliers_mad"))
+    stats = broadcast_if_small(med.join(mad.where(F.col("mad") > 0), "account_id"))
     scored = p.join(stats, "account_id").withColumn(
         "robust_z", (F.abs(F.col("amount") - F.col("median_amount")) / F.col("mad")).cast("double")
     )

@@ -29,6 +29,15 @@ def test_exact_median_on_hot_group(spark):
         assert got[g] == statistics.median(sorted(values)), g
 
 
+def test_exact_median_where_the_sketch_misses(spark, monkeypatch):
+    # Brackets far above the median, as if every sketch had been wrong.
+    real = F.percentile_approx
+    monkeypatch.setattr(approx.F, "percentile_approx", lambda v, at, accuracy: real(v, [0.9, 0.95], accuracy))
+    rows = [(g, D(i * i % 101)) for g in (1, 2) for i in range(1000 + g)]
+    got = {r.g: r.median for r in approx.exact_median(spark.createDataFrame(rows, "g bigint, v decimal(16,3)"), "g", "v").collect()}
+    assert got == {g: statistics.median(v for h, v in rows if h == g) for g in (1, 2)}
+
+
 def test_sample_of_hot_stratum_is_exact(spark):
     df = skewed(spark).withColumn("id", F.monotonically_increasing_id())
     sample = approx.stratified_sample(df, "g", 0.01, 3)
