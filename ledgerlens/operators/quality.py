@@ -46,6 +46,9 @@ REFERENCES = (
     ("transaction_categories", "parent_id", "transaction_categories", "category_id"),
 )
 
+# The ledger's name for each table that others refer to.
+DIMENSION_OF = {"departments": "departments", "accounts": "accounts", "transaction_categories": "categories"}
+
 ID_COLUMN = {
     "postings": "transaction_id",
     "budgets": "budget_id",
@@ -59,24 +62,49 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _explode_rules(df: DataFrame, table: str, rules: list[Column], key: Column) -> DataFrame:
-    """One row per (row, broken rule); ``rules`` hold a rule name or NULL."""
-    hits = F.array_compact(F.array(*rules))
-    return df.select(
-        F.lit(table).alias("table_name"), F.explode(hits).alias("rule"), key.cast("string").alias("row_key")
+# A rule a row can break: the check it belongs to, its name, when it is broken, and the
+# value to report with it.
+Rule = tuple[str, str, Column, Column]
+
+
+def _required_rules(table: str) -> list[Rule]:
+    return [("required", f"not_null:{c}", F.col(c).isNull(), F.lit(None)) for c in REQUIRED[table]]
+
+
+def _reference_rules(table: str) -> list[Rule]:
+    """Rules over a table that went through :func:`_with_parents`."""
+    columns = [c for t, c, _, _ in REFERENCES if t == table]
+    return [("references", f"ref:{c}", F.col(c).isNotNull() & F.col(f"known_{c}").isNull(), F.col(c)) for c in columns]
+
+
+def _with_parents(ledger: Ledger, table: str, df: DataFrame) -> DataFrame:
+    """``df`` with a column ``known_<key>`` for each foreign key, null without a parent row."""
+    for child, col, parent, parent_col in REFERENCES:
+        if child == table:
+            name = DIMENSION_OF[parent]
+            keys = getattr(ledger, name).select(F.col(parent_col).alias(f"known_{col}")).distinct()
+            keys = F.broadcast(keys) if ledger.bounded(name)[name] else keys
+            df = df.join(keys, F.col(col) == F.col(f"known_{col}"), "left")
+    return df
+
+
+def _row_violations(table: str, df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One row per (row, broken rule), from one pass over ``df``."""
+    broken = [
+        F.when(is_broken, F.struct(F.lit(check).alias("check"), F.lit(rule).alias("rule"), value.cast("bigint").alias("value")))
+        for check, rule, is_broken, value in rules
+    ]
+    return (
+        df.where(reduce(lambda a, b: a | b, [is_broken for _, _, is_broken, _ in rules]))
+        .select(F.col(ID_COLUMN[table]).cast("string").alias("row_key"), F.explode(F.array_compact(F.array(*broken))).alias("x"))
+        .select("x.check", F.lit(table).alias("table_name"), "x.rule", "row_key", F.col("x.value").alias("missing_value"))
     )
 
 
 def check_required(ledger: Ledger) -> DataFrame:
     """Every NULL in a column the ledger schema declares required."""
-    tables = ledger.tables()
-    frames = []
-    for table, cols in REQUIRED.items():
-        df = tables[table]
-        rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in cols]
-        nulls = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        frames.append(_explode_rules(df.where(nulls), table, rules, F.col(ID_COLUMN[table])))
-    return _union(frames)
+    frames = [_row_violations(t, df, _required_rules(t)) for t, df in ledger.tables().items()]
+    return _union(frames).select("table_name", "rule", "row_key")
 
 
 def check_unique(ledger: Ledger) -> DataFrame:
@@ -103,60 +131,49 @@ def check_unique(ledger: Ledger) -> DataFrame:
 
 def check_references(ledger: Ledger) -> DataFrame:
     """Rows whose non-NULL foreign key has no parent row."""
-    tables = ledger.tables()
-    parents = {"departments": "departments", "accounts": "accounts", "transaction_categories": "categories"}
-    frames = []
-    for table, col, parent, pcol in REFERENCES:
-        keys = ledger.dim(parents[parent]).select(F.col(pcol).alias(col))
-        child = tables[table].select(F.col(ID_COLUMN[table]).alias("row_id"), col).where(F.col(col).isNotNull())
-        orphans = child.join(keys, col, "left_anti")
-        frames.append(
-            orphans.select(
-                F.lit(table).alias("table_name"),
-                F.lit(f"ref:{col}").alias("rule"),
-                F.col("row_id").cast("string").alias("row_key"),
-                F.col(col).cast("bigint").alias("missing_value"),
-            )
-        )
-    return _union(frames)
+    frames = [
+        _row_violations(t, _with_parents(ledger, t, df), _reference_rules(t))
+        for t, df in ledger.tables().items()
+        if _reference_rules(t)
+    ]
+    return _union(frames).select("table_name", "rule", "row_key", "missing_value")
 
 
-def _domain_rules(table: str) -> list[Column]:
-    rules: list[Column] = []
+def _domain_rules(table: str) -> list[Rule]:
+    broken: dict[str, Column] = {}
     if table == "postings":
-        rules.append(F.when(~F.col("transaction_type").isin(*SIDES), F.lit("enum:transaction_type")))
-        rules.append(F.when(F.abs("amount") >= MONEY_LIMIT, F.lit("range:amount")))
+        broken["enum:transaction_type"] = ~F.col("transaction_type").isin(*SIDES)
+        broken["range:amount"] = F.abs("amount") >= MONEY_LIMIT
     if table == "transaction_categories":
-        rules.append(F.when(~F.col("category_type").isin(*CATEGORY_TYPES), F.lit("enum:category_type")))
+        broken["enum:category_type"] = ~F.col("category_type").isin(*CATEGORY_TYPES)
     if table == "budgets":
-        rules.append(F.when(~F.col("fiscal_month").between(1, 12), F.lit("range:fiscal_month")))
-        rules.append(F.when(F.abs("budget_amount") >= MONEY_LIMIT, F.lit("range:amount")))
+        broken["range:fiscal_month"] = ~F.col("fiscal_month").between(1, 12)
+        broken["range:amount"] = F.abs("budget_amount") >= MONEY_LIMIT
     for col, limit in MAX_LENGTHS.get(table, {}).items():
-        rules.append(F.when(F.length(col) > limit, F.lit(f"length:{col}")))
-    return rules
+        broken[f"length:{col}"] = F.length(col) > limit
+    return [("domains", rule, is_broken, F.lit(None)) for rule, is_broken in broken.items()]
 
 
 def check_domains(ledger: Ledger) -> DataFrame:
     """Values outside their declared domain: enums, months, string lengths, amount range."""
-    frames = []
-    for table, df in ledger.tables().items():
-        rules = _domain_rules(table)
-        if rules:
-            frames.append(_explode_rules(df, table, rules, F.col(ID_COLUMN[table])))
-    return _union(frames)
+    frames = [_row_violations(t, df, _domain_rules(t)) for t, df in ledger.tables().items() if _domain_rules(t)]
+    return _union(frames).select("table_name", "rule", "row_key")
 
 
 def violations(ledger: Ledger) -> DataFrame:
-    """All four checks in one table, each row tagged with its check."""
-    parts = [
-        check_required(ledger).select(F.lit("required").alias("check"), "table_name", "rule", "row_key"),
-        check_references(ledger).select(F.lit("references").alias("check"), "table_name", "rule", "row_key"),
-        check_domains(ledger).select(F.lit("domains").alias("check"), "table_name", "rule", "row_key"),
-        check_unique(ledger).select(
-            F.lit("unique").alias("check"), "table_name", "rule", F.col("key_value").alias("row_key")
-        ),
+    """All four checks in one table, each row tagged with its check.
+
+    Every table is read once for all rules about single rows, and once for each
+    unique key.
+    """
+    frames = [
+        _row_violations(t, _with_parents(ledger, t, df), _required_rules(t) + _reference_rules(t) + _domain_rules(t))
+        for t, df in ledger.tables().items()
     ]
-    return _union(parts)
+    repeated = check_unique(ledger).select(
+        F.lit("unique").alias("check"), "table_name", "rule", F.col("key_value").alias("row_key")
+    )
+    return _union(frames).drop("missing_value").unionByName(repeated)
 
 
 CHECK_REQUIRED_SQL = " UNION ALL ".join(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlens.operators import analysis, dashboard, hierarchy, kpis, learn, reports
+from ledgerlens.operators import analysis, dashboard, hierarchy, kpis, learn, quality, reports
 
 
 def plan_text(df) -> str:
@@ -35,3 +35,9 @@ def test_scan_reads_only_needed_columns(ledger):
 @pytest.mark.parametrize("fn", [analysis.cash_flow_projection, hierarchy.category_tree_rollup, learn.department_spend_clusters])
 def test_later_steps_start_from_written_totals(ledger, fn):
     assert "postings.parquet" not in plan_text(fn(ledger))
+
+
+def test_validation_reads_postings_for_row_rules_and_for_the_key(ledger):
+    plan = plan_text(quality.violations(ledger))
+    scans = [line for line in plan.splitlines() if line.startswith("Location:") and "postings.parquet" in line]
+    assert len(scans) == 2
