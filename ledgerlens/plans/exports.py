@@ -19,6 +19,7 @@ from ledgerlens.functions.ledger import CREDIT, DEBIT, side
 from ledgerlens.functions.money import month_key, zero
 from ledgerlens.model import Ledger
 from ledgerlens.operators import dashboard, kpis, quality, reports
+from ledgerlens.session import materialize
 
 
 def _manifest(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -55,6 +56,21 @@ def publish_all(spark: SparkSession, target: str, datasets: Iterable[tuple[str,
     return _manifest(spark, rows, "dataset string, row_count bigint")
 
 
+def with_monthly_totals(ledger: Ledger) -> Ledger:
+    """``ledger`` with its postings summed by month, department, account and side.
+
+    Datasets made of sums by month or year come out the same, so a job that writes
+    several of them reads the postings once. Counts of postings do not.
+    """
+    totals = ledger.postings.groupBy(
+        F.trunc("transaction_date", "month").alias("transaction_date"),
+        "department_id",
+        "account_id",
+        side().alias("transaction_type"),
+    ).agg(F.sum("amount").alias("amount"))
+    return ledger.replace(postings=materialize(totals, "monthly_totals"))
+
+
 KPI_SUITE: dict[str, Callable[[Ledger], DataFrame]] = {
     "monthly_summary": kpis.monthly_summary,
     "gross_margin": kpis.gross_margin,
@@ -77,14 +93,17 @@ DASHBOARD: dict[str, Callable[[Ledger], DataFrame]] = {
 
 def kpi_suite_export(ledger: Ledger, target: str) -> DataFrame:
     """Write the six KPI results, each as a new version of its own dataset."""
-    spark = ledger.postings.sparkSession
-    return publish_all(spark, target, ((name, fn(ledger)) for name, fn in KPI_SUITE.items()))
+    totals = with_monthly_totals(ledger)
+    return publish_all(totals.postings.sparkSession, target, ((name, fn(totals)) for name, fn in KPI_SUITE.items()))
 
 
 def dashboard_refresh(ledger: Ledger, target: str) -> DataFrame:
     """Recompute and publish the seven dashboard datasets."""
-    spark = ledger.postings.sparkSession
-    return publish_all(spark, target, ((name, fn(ledger)) for name, fn in DASHBOARD.items()))
+    totals = with_monthly_totals(ledger)
+    # Coverage counts single postings.
+    sources = {"ledger_coverage": ledger}
+    datasets = ((name, fn(sources.get(name, totals))) for name, fn in DASHBOARD.items())
+    return publish_all(ledger.postings.sparkSession, target, datasets)
 
 
 # --- Report workbook -------------------------------------------------------------------
@@ -114,7 +133,7 @@ def kpi_workbook_export(ledger: Ledger, target: str, period: str, year: int = re
     """
     spark = ledger.postings.sparkSession
     rows = []
-    for sheet, df in report_datasets(ledger, year).items():
+    for sheet, df in report_datasets(with_monthly_totals(ledger), year).items():
         (
             df.coalesce(1)
             .write.mode("overwrite")

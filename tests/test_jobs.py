@@ -198,3 +198,12 @@ def test_deep_tree_broken_link_and_cycle(spark, ledger):
     assert got[700] == (None, None, False, True) and got[703] == (None, None, False, True)
     with pytest.raises(hierarchy.CategoryCycle, match="70[0-2]"):
         hierarchy.category_tree_rollup(tree)
+
+
+def test_exports_from_monthly_totals_equal_those_from_postings(odd_ledger):
+    totals = exports.with_monthly_totals(odd_ledger)
+    for name, dataset in {**exports.KPI_SUITE, **exports.DASHBOARD}.items():
+        if name != "ledger_coverage":
+            got, want = dataset(totals), dataset(odd_ledger)
+            assert got.dtypes == want.dtypes, name
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
