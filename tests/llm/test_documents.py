@@ -110,6 +110,16 @@ def test_near_copies_keep_their_lines(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {r[0]: r[1] for r in rows}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_pages_that_are_mostly_template_are_no_near_copies(spark, seed):
+    template = [_prose(10_000 * (seed + 1) + k, 40) for k in range(10)]
+    page = lambda i, lines, n: (i, "\n".join([*lines, _prose(1000 * (seed + 1) + i, n)]), "en", f"{len(lines)}", 1, "r", "k")
+    depleted = [page(i, template, 50 + i) for i in range(40)]
+    half = [page(100 + i, template[:3], 120) for i in range(40)]
+    kept = line_frequency.clean_documents(spark.createDataFrame(depleted + half, SCHEMA))
+    assert {r.doc_id: r.text for r in kept.collect()} == {r[0]: r[1].split("\n")[-1] for r in half}
+
+
 def test_exact_copies(documents, texts):
     groups = {}
     for i, t in texts:
