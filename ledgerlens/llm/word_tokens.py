@@ -47,11 +47,14 @@ class WordEncoder:
     """Encodes texts with a lower-casing, byte-level tokenizer that drops white space.
 
     Such a tokenizer never joins text across a space or a line break, so each stretch
-    between them is encoded alone and looked up when it comes again.
+    between them is encoded alone and looked up when it comes again. With
+    ``plain_specials``, a special token's string in a text is ordinary text.
     """
 
-    def __init__(self, tokenizer: str) -> None:
-        self._words = _Words(Tokenizer.from_str(tokenizer))
+    def __init__(self, tokenizer: str, plain_specials: bool = False) -> None:
+        library = Tokenizer.from_str(tokenizer)
+        library.encode_special_tokens = plain_specials
+        self._words = _Words(library)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -65,6 +68,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer: str) -> WordEncoder:
+def word_encoder(tokenizer: str, plain_specials: bool = False) -> WordEncoder:
     """The encoder of this Python process, so that tasks share the words it has seen."""
-    return WordEncoder(tokenizer)
+    return WordEncoder(tokenizer, plain_specials)

@@ -42,8 +42,10 @@ def _odd_texts(n):
     return texts + ["", "The END of it, isn't it? <|endoftext|> <|ENDOFTEXT|>", "a" * 3000, " " * 3000, "Don't... stop., (now)."]
 
 
-def test_words_are_encoded_as_whole_texts(word_tokenizer):
-    library, own = Tokenizer.from_str(word_tokenizer), word_encoder(word_tokenizer)
+@pytest.mark.parametrize("plain_specials", [False, True])
+def test_words_are_encoded_as_whole_texts(word_tokenizer, plain_specials):
+    library, own = Tokenizer.from_str(word_tokenizer), word_encoder(word_tokenizer, plain_specials)
+    library.encode_special_tokens = plain_specials
     for text in _odd_texts(2000):
         assert array("I", own.encode(text)).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
