@@ -4,7 +4,9 @@ Some secrets are plain from their form: a value assigned to a password-like name
 access key, a long hexadecimal string. Others are weak candidates: a random-looking
 token, the name of an account or the address of a service prove nothing alone. They are
 reported only when a complementary part lies in the same scope: an identifier or an
-endpoint beside a secret, a secret beside either of them.
+endpoint beside a secret, a secret beside either of them. Short tokens, and tokens with
+``-`` or ``_`` in them, are common in plain text, so they count as secrets only beside an
+identifier.
 
 Two parts share a scope when they start at most :data:`SCOPE_CHARS` characters apart.
 They are joined by document and interval: the text is cut into bins as long as a scope,
@@ -28,14 +30,19 @@ MIN_ASSIGNED_CHARS = 8
 MASK = "[secret removed]"
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_IDENTIFIER = rf"(?i:access_?key_?id|client_?id|account_?id|user_?name){_IS}[A-Za-z0-9@_.-]+"
+_ENDPOINT = r"(?:https?|s3|postgres|mysql|redis|mongodb)://[A-Za-z0-9.-]+(?::[0-9]+)?"
+_IN_TOKEN = "[A-Za-z0-9+/_-]"
 # What each kind looks like, and its role in a credential.
 PATTERNS = {
     "assign": rf"((?i:password|passwd|secret|token|api_?key)){_IS}([A-Za-z0-9+/_.=-]+)",
     "access": r"AKIA[A-Z0-9]{12,}",
     "hex": r"[0-9a-f]{32,}",
     "weak_secret": r"[A-Za-z0-9+/]{40,}",
-    "weak_identifier": rf"(?i:access_?key_?id|client_?id|account_?id|user_?name){_IS}[A-Za-z0-9@_.-]+",
-    "weak_endpoint": r"(?:https?|s3|postgres|mysql|redis|mongodb)://[A-Za-z0-9.-]+(?::[0-9]+)?",
+    "weak_identifier": _IDENTIFIER,
+    "weak_endpoint": _ENDPOINT,
+    # Identifiers and addresses are matched whole, so that no part of them passes for a token.
+    "weak_token": rf"(?<!{_IN_TOKEN})(?:{_IN_TOKEN}*(?:{_IDENTIFIER}|{_ENDPOINT}[A-Za-z0-9+/_.-]*)|{_IN_TOKEN}{{16,}})",
 }
 ROLES = {
     "assign": "secret",
@@ -44,6 +51,7 @@ ROLES = {
     "weak_secret": "secret",
     "weak_identifier": "identifier",
     "weak_endpoint": "endpoint",
+    "weak_token": "secret",
 }
 KINDS = list(PATTERNS)
 SURE_KINDS = KINDS[:3]
@@ -72,7 +80,13 @@ def credible(kind: Column, hit: Column) -> Column:
     """Whether a match passes the further checks of its kind."""
     assigned = F.length(F.regexp_extract(hit, PATTERNS["assign"], 2)) >= MIN_ASSIGNED_CHARS
     mixed = hit.rlike("[0-9]") & hit.rlike("[a-z]") & hit.rlike("[A-Z]")
-    return F.when(kind == "assign", assigned).when(kind == "weak_secret", mixed).otherwise(F.lit(True))
+    token = hit.rlike(f"^{_IN_TOKEN}+$") & ~hit.rlike(f"^{PATTERNS['weak_secret']}$")
+    return (
+        F.when(kind == "assign", assigned)
+        .when(kind == "weak_secret", mixed)
+        .when(kind == "weak_token", token & mixed)
+        .otherwise(F.lit(True))
+    )
 
 
 def located_parts(found: DataFrame) -> DataFrame:
@@ -91,20 +105,31 @@ def located_parts(found: DataFrame) -> DataFrame:
     )
 
 
-def linked_weak_parts(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
-    """The weak parts that have a complementary part in their scope."""
+def _beside(some: DataFrame, others: DataFrame, fits: Column, scope: int) -> DataFrame:
+    """The parts ``some`` (alias w) that have one of ``others`` (alias o) in their scope, if ``fits``."""
     bin_of = F.floor(F.col("start") / scope)
-    weak = parts.where(~F.col("kind").isin(SURE_KINDS)).withColumn("bin", bin_of).alias("w")
     outermost = (
-        parts.groupBy("row", bin_of.alias("own_bin"), "role")
+        others.groupBy("row", bin_of.alias("own_bin"), "role")
         .agg(F.min("start").alias("first"), F.max("start").alias("last"))
         .select("row", "role", "first", "last", F.explode(F.array(*[F.col("own_bin") + k for k in (-1, 0, 1)])).alias("bin"))
         .alias("o")
     )
-    one_secret = (F.col("w.role") == "secret") != (F.col("o.role") == "secret")
     in_scope = (F.col("o.last") >= F.col("w.start") - scope) & (F.col("o.first") <= F.col("w.start") + scope)
     same_place = (F.col("w.row") == F.col("o.row")) & (F.col("w.bin") == F.col("o.bin"))
-    return weak.join(outermost, same_place & one_secret & in_scope, "left_semi").drop("bin")
+    return some.withColumn("bin", bin_of).alias("w").join(outermost, same_place & fits & in_scope, "left_semi").drop("bin")
+
+
+def without_lone_tokens(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
+    """``parts`` without the weak tokens that have no identifier in their scope."""
+    is_token = F.col("kind") == "weak_token"
+    identifiers = parts.where(F.col("role") == "identifier")
+    return parts.where(~is_token).unionByName(_beside(parts.where(is_token), identifiers, F.lit(True), scope))
+
+
+def linked_weak_parts(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
+    """The weak parts that have a complementary part in their scope."""
+    one_secret = (F.col("w.role") == "secret") != (F.col("o.role") == "secret")
+    return _beside(parts.where(~F.col("kind").isin(SURE_KINDS)), parts, one_secret, scope)
 
 
 def secret_spans(documents: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
@@ -114,7 +139,7 @@ def secret_spans(documents: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     was found; ``rank`` is the place of the kind in :data:`KINDS`.
     """
     found = materialize(candidates(documents), "secret_candidates")
-    parts = materialize(located_parts(found), "secret_parts")
+    parts = materialize(without_lone_tokens(materialize(located_parts(found), "secret_parts"), scope), "supported_parts")
     reported = parts.where(F.col("kind").isin(SURE_KINDS)).unionByName(linked_weak_parts(parts, scope))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     spans = reported.groupBy("row").agg(

@@ -256,6 +256,27 @@ def test_secret_spans(spark):
     assert {r.doc_id: n for r in rows if (n := sum(s.rank > 3 for s in r.spans or []))} == weak
 
 
+SHORT_KEY = "x7Rk2mQ9Lp4Tz8Wb1Nc6Vd3Hs5Jf0YgA"
+SAFE_KEY = "q8Zt-3LmX_w7Rb2-Kd9Vn_4PsHc6-Yf1Gj_5TeUa0"
+
+
+@pytest.mark.parametrize("token", [SHORT_KEY, SAFE_KEY])
+def test_short_and_url_safe_keys_count_beside_an_identifier(spark, token):
+    texts = [
+        f"my_client_id = Ab3{SHORT_KEY} and {token} here",
+        f"{KEY} {token}",
+        f"client_id: Ab3{SHORT_KEY} alone",
+        f"https://example.com/{token} client_id: someone",
+        f"https://example.com {token}",
+        f"only {token}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    spans = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans or []] for r in credentials.secret_spans(docs).collect()}
+    assert spans[0] == [("weak_identifier", f"client_id = Ab3{SHORT_KEY}"), ("weak_token", token)]
+    assert spans[1] == [("access", KEY), ("weak_token", token)]
+    assert not any(spans[i] for i in range(2, 6))
+
+
 def test_linked_parts_match_a_search_over_all_pairs(spark):
     rng = random.Random(7)
     parts = [
