@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,15 +144,17 @@ def expense_mix(ledger: Ledger) -> DataFrame:
 def department_spend_clusters(ledger: Ledger, k: int = 4, seed: int = 11) -> DataFrame:
     """Cluster departments by the mix of their spending across expense categories.
 
-    Each department becomes a vector of its expense shares per category (one row
+    Each department becomes a sparse vector of its expense shares per category (one row
     per department after aggregation); k-means groups similar mixes. Output: one row
     per department with its cluster and its largest expense category.
     """
     shares = materialize(expense_mix(ledger), "expense_shares")
-    wide = shares.groupBy("department_id", "department_name").pivot("category_id").agg(F.first("share"))
-    feats = [c for c in wide.columns if c not in ("department_id", "department_name")]
-    wide = wide.fillna(0.0, subset=feats)
-    vec = VectorAssembler(inputCols=feats, outputCol="features").transform(wide)
+    places = shares.select("category_id").distinct().withColumn("at", F.row_number().over(Window.orderBy("category_id")) - 1)
+    size = places.count()
+    sparse = F.udf(lambda mix: Vectors.sparse(size, [(x["at"], x["share"]) for x in mix]), VectorUDT())
+    mix = F.collect_list(F.struct("at", F.coalesce("share", F.lit(0.0)).alias("share")))
+    vec = shares.join(places, "category_id").groupBy("department_id", "department_name").agg(mix.alias("mix"))
+    vec = vec.select("department_id", "department_name", sparse("mix").alias("features"))
     n = vec.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     top = shares.withColumn(

@@ -83,6 +83,15 @@ def test_forecast_and_clusters_shape(ledger):
     assert all(0 <= r.cluster < 4 for r in cl)
 
 
+def test_clusters_take_more_categories_than_a_pivot(spark, ledger):
+    expected = learn.department_spend_clusters(ledger).collect()
+    spark.conf.set("spark.sql.pivotMaxValues", "2")
+    try:
+        assert learn.department_spend_clusters(ledger).collect() == expected
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
+
+
 def test_stream_feed_ingest_equals_batch(spark, ledger):
     base = tempfile.mkdtemp(prefix="run-")
     lines = streams.posting_stream(spark, sf_dir(), "feed_lines")
