@@ -166,9 +166,11 @@ def redacted(text: Column, spans: Column) -> Column:
 def redact_documents(documents: DataFrame) -> DataFrame:
     """The documents with their secrets masked (text and n_chars follow).
 
+    The address of a service gives nothing away once its secret is masked, so it stays.
     All other columns and documents pass through untouched.
     """
-    spans = materialize(secret_spans(documents).where("spans IS NOT NULL").select("row", "spans"), "secret_spans")
+    masked = F.filter("spans", lambda s: s["kind"] != "weak_endpoint").alias("spans")
+    spans = materialize(secret_spans(documents).select("row", masked).where("size(spans) > 0"), "secret_spans")
     text = F.when(F.col("spans").isNull(), F.col("kept_row.text")).otherwise(redacted(F.col("kept_row.text"), F.col("spans")))
     chars = F.when(F.col("spans").isNull(), F.col("kept_row.n_chars")).otherwise(F.length(text))
     return (

@@ -9,16 +9,17 @@ more than :data:`SAMPLE_DOCUMENTS` from about that many, drawn by a hash.
 
 Edge cases: a text that is null or has no letters is ``und`` with score 0; between
 profiles at the same distance the first by name wins; a table without labels gives
-``und`` throughout.
+``und`` throughout; rows that repeat are predicted alike; a text counts as a whole, whatever
+its length; other columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ from ledgerlens.llm.rows import read_documents
 PROFILE_GRAMS = 300
 SAMPLE_DOCUMENTS = 5_000
 UNDETERMINED = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Combining marks belong to the word around them, but are no letters alone.
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+LETTER = regex.compile(r"\p{L}")
 # A character takes 21 bits, so three of them fit a signed 64-bit number.
 CHAR_BITS = 21
 
@@ -35,7 +38,7 @@ CHAR_BITS = 21
 def grams(text: str) -> np.ndarray:
     """The one- to three-letter grams of ``text``, numbered; words are padded by spaces."""
     letters = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    if not LETTER.search(letters):
         return np.empty(0, dtype=np.int64)
     one = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype="<u4").astype(np.int64)
     two = (one[:-1] << CHAR_BITS) + one[1:]

@@ -6,13 +6,13 @@ that hold each line are counted per host, lines above the limit are removed, and
 document that has little else is rejected. Two rules on the document alone come
 first: a minimum length and a maximum share of repeated passages.
 
-Exact copies count once, and lines that live mostly in near copies of one document stay.
-Otherwise a document copied often enough would lose every line, and the copy worth
-keeping would go with the others.
+Exact copies of a text count as one document. Otherwise a text copied often enough would
+lose every line, and the copy worth keeping would go with the others. Pages that differ,
+however little, are counted each: a template does not get better by filling the page.
 
 Edge cases: a null text has no words and is rejected as too short; documents without
-a host form one host; every row counts as a document of its own, also when rows
-repeat; an empty table gives an empty result.
+a host form one host; rows that repeat get a verdict each, the same one; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,10 +31,6 @@ MAX_REPEAT_PERCENT = 50
 MAX_DOCUMENTS_PER_LINE = 10
 # A document is depleted when less than this share of its words is left.
 MIN_WORDS_LEFT_PERCENT = 20
-# Near copies agree on the lowest FAMILY_HASHES word hashes in most of FAMILY_DRAWS draws.
-# Half of the texts do so if they share about 93% of their distinct words.
-FAMILY_HASHES = 10
-FAMILY_DRAWS = 4
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,20 +58,6 @@ def words_in_repeated_windows(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
 
 
-def families(tokens: Column) -> Column:
-    """For each draw, a key that near copies of a text mostly have in common.
-
-    A draw is a share of all possible words, and its key covers the lowest hashes of the
-    text's words in it. Words are compared, not passages, because an edit changes one word
-    but several passages: so scattered edits weigh less than a paragraph of its own.
-    """
-    lowest = F.slice(
-        F.sort_array(F.array_distinct(F.transform(tokens, lambda w: F.xxhash64(w)))), 1, 2 * FAMILY_DRAWS * FAMILY_HASHES
-    )
-    draw = lambda hashes, k: F.xxhash64(F.slice(F.filter(hashes, lambda h: F.pmod(h, F.lit(FAMILY_DRAWS)) == k), 1, FAMILY_HASHES))
-    return _let(lowest, lambda hashes: F.array(*[draw(hashes, k) for k in range(FAMILY_DRAWS)]))
-
-
 def line_key(host: Column, line: Column) -> Column:
     """Identifies a line of a host, whatever its case and surrounding white space."""
     return F.xxhash64(host, F.lower(stripped(line)))
@@ -105,7 +87,6 @@ def measured(documents: DataFrame) -> DataFrame:
         long(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         long(words_in_repeated_windows(F.col("hashes"))).alias("n_repeat_words"),
         F.xxhash64("text").alias("text_hash"),
-        families(F.col("tokens")).alias("families"),
         F.transform(
             "lines",
             lambda x: F.struct(line_key(F.col("host"), x).alias("key"), F.size(F.split(stripped(x), WHITE_RUN)).alias("words")),
@@ -114,19 +95,9 @@ def measured(documents: DataFrame) -> DataFrame:
 
 
 def frequent_lines(measures: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
-    """The keys of lines held by more than ``max_documents`` distinct texts of a host.
-
-    A line with half of its texts in one family of near copies, on average over the draws,
-    belongs to that document and is not counted as shared. Pages that have a template in
-    common but a text of their own do not form a family.
-    """
+    """The keys of lines held by more than ``max_documents`` distinct texts of a host."""
     held = measures.select(F.explode("lines.key").alias("key"), "text_hash").distinct()
-    common = held.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > max_documents).select("key")
-    texts = measures.select(F.explode("lines.key").alias("key"), "text_hash", "families").join(common, "key", "left_semi").distinct()
-    sizes = texts.select("key", F.posexplode("families").alias("draw", "family")).groupBy("key", "draw", "family").agg(F.count(F.lit(1)).alias("texts"))
-    largest = sizes.groupBy("key", "draw").agg(F.sum("texts").alias("texts"), F.max("texts").alias("largest"))
-    spread = largest.groupBy("key").agg(F.sum("texts").alias("texts"), F.sum("largest").alias("largest"))
-    return spread.where(2 * F.col("largest") < F.col("texts")).select("key")
+    return held.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > max_documents).select("key")
 
 
 def quality_verdicts(
@@ -153,7 +124,7 @@ def quality_verdicts(
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     depleted = 100 * words_left < min_words_left_percent * F.col("n_words")
     return (
-        measures.drop("lines", "text_hash", "families")
+        measures.drop("lines", "text_hash")
         .join(removed, "row", "left")
         .withColumns({"n_words_left": words_left, "base_failed": base_failed, "kept": ~base_failed & ~depleted})
         .drop("removed")

@@ -153,7 +153,8 @@ def pack(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, sepa
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = _places(packing_plan(counts, size))
     from_rank = "sum(n) OVER (PARTITION BY length ORDER BY task) - n AS before"
-    ranked = pieces.join(by_task.selectExpr("length", "task", from_rank), ["length", "task"])
+    # The counts grow with the number of tasks, so they are never broadcast.
+    ranked = pieces.join(by_task.selectExpr("length", "task", from_rank).hint("merge"), ["length", "task"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Ranks of one length stay below 2**50, so both fit one sorted key.

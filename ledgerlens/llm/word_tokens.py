@@ -8,8 +8,10 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Words remembered by one encoder; the memory starts anew when it is full.
-MAX_WORDS = 1_000_000
+# Characters of words that one encoder remembers before it starts anew. Long stretches
+# rarely come again: where no spaces are written, they are whole sentences.
+MAX_REMEMBERED_CHARS = 8_000_000
+MAX_WORD_CHARS = 32
 
 
 def _byte_letters() -> dict[int, str]:
@@ -30,6 +32,7 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self._tokenizer, self._model, self._letters = tokenizer, tokenizer.model, _byte_letters()
+        self._chars = 0
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in (".", ",") and word[:-1].isalpha():
@@ -39,7 +42,12 @@ class _Words(dict):
             ids = array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
         else:
             ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(word) <= MAX_WORD_CHARS:
+            if self._chars > MAX_REMEMBERED_CHARS:
+                self.clear()
+                self._chars = 0
+            self[word] = ids
+            self._chars += len(word)
         return ids
 
 
@@ -58,8 +66,6 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if len(self._words) > MAX_WORDS:
-            self._words.clear()
         # Lower case at once, but for letters whose lower case depends on their
         # neighbours or has several characters, and for special tokens.
         if not ("<|" in text or "\u03a3" in text or "\u0130" in text):

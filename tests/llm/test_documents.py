@@ -99,25 +99,27 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert by_id[301].text == copies[0][1]
 
 
-def test_near_copies_keep_their_lines(spark):
-    lines = [_prose(500 + k, 30) for k in range(4)]
-    rows = []
-    for i in range(60):
-        words = lines[i % 4].split()
-        words[i % 30] = f"edit{i}"
-        rows.append((i, "\n".join(lines[: i % 4] + [" ".join(words)] + lines[i % 4 + 1 :]), "en", "a", 1, "r", "k"))
-    kept = line_frequency.clean_documents(spark.createDataFrame(rows, SCHEMA))
-    assert {r.doc_id: r.text for r in kept.collect()} == {r[0]: r[1] for r in rows}
-
-
 @pytest.mark.parametrize("seed", range(3))
-def test_pages_that_are_mostly_template_are_no_near_copies(spark, seed):
-    template = [_prose(10_000 * (seed + 1) + k, 40) for k in range(10)]
-    page = lambda i, lines, n: (i, "\n".join([*lines, _prose(1000 * (seed + 1) + i, n)]), "en", f"{len(lines)}", 1, "r", "k")
-    depleted = [page(i, template, 50 + i) for i in range(40)]
-    half = [page(100 + i, template[:3], 120) for i in range(40)]
-    kept = line_frequency.clean_documents(spark.createDataFrame(depleted + half, SCHEMA))
-    assert {r.doc_id: r.text for r in kept.collect()} == {r[0]: r[1].split("\n")[-1] for r in half}
+def test_depleted_pages_are_rejected_however_little_is_their_own(spark, seed):
+    template = [_prose(10_000 * (seed + 1) + k, 60) for k in range(10)]
+    page = lambda i, n: (i, "\n".join([*template, _prose(1000 * (seed + 1) + i, n)]), "en", f"{n} own words", 1, "r", "k")
+    pages = [page(1000 * n + i, n) for n in (5, 10, 20, 30, 60, 120, 200) for i in range(30)]
+    kept = line_frequency.clean_documents(spark.createDataFrame(pages, SCHEMA))
+    assert {r.doc_id: r.text for r in kept.collect()} == {r[0]: r[1].split("\n")[-1] for r in pages if r[0] >= 200_000}
+
+
+def test_frequent_lines_match_a_count(spark):
+    rng = random.Random(5)
+    lines = [_prose(700 + k, 12) for k in range(60)]
+    pick = lambda: "\n".join(rng.choice(["", " \t"]) + x for x in rng.choices(lines, range(60), k=8))
+    pages = [(i, pick() if i % 9 else lines[0], "en", rng.choice([None, "a", "b"]), 1, "r", "k") for i in range(200)]
+    holders = {}
+    for _, text, _, host, *_ in pages:
+        for line in text.split("\n"):
+            holders.setdefault((host, line.strip()), set()).add(text)
+    rows = line_frequency.quality_verdicts(spark.createDataFrame(pages, SCHEMA)).collect()
+    expected = {i: sum(12 for x in text.split("\n") if len(holders[host, x.strip()]) <= 10) for i, text, _, host, *_ in pages}
+    assert {r.doc_id: r.n_words_left for r in rows} == expected and 0 < sum(expected.values()) < sum(r.n_words for r in rows)
 
 
 def test_exact_copies(documents, texts):
@@ -305,6 +307,13 @@ def test_redaction(spark):
     assert rows[6, True].n_chars == 5
 
 
+def test_addresses_are_not_masked(spark):
+    # The text and its checksum are made up for the test.
+    text = f"See https://example.org/docs for details. Fixed in commit {'0123456789abcdef' * 2}01234567 today."
+    docs = spark.createDataFrame([(1, text, 5, "x")], "doc_id bigint, text string, n_chars bigint, spans string")
+    assert credentials.redact_documents(docs).first().text == f"See https://example.org/docs for details. Fixed in commit {credentials.MASK} today."
+
+
 def test_empty_tables(none):
     assert line_frequency.quality_verdicts(none).count() == 0
     assert line_frequency.clean_documents(none).schema.names == none.schema.names

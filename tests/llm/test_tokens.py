@@ -15,7 +15,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import byte_bpe, chat_format, language_profiles, packing, separator_scan
-from ledgerlens.llm.word_tokens import word_encoder
+from ledgerlens.llm.word_tokens import WordEncoder, word_encoder
 
 ODD_CHARS = "aaab  \n\t\x1c\x85\xa0'stdll.,;!?09٣äßéç漢😀éΣİABC\x00\x0b\x0c|<>"
 
@@ -50,6 +50,25 @@ def test_words_are_encoded_as_whole_texts(word_tokenizer, plain_specials):
         assert array("I", own.encode(text)).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_stretches_are_not_remembered(word_tokenizer):
+    library, own = Tokenizer.from_str(word_tokenizer), WordEncoder(word_tokenizer)
+    rng = random.Random(6)
+    for _ in range(300):
+        sentence = "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(100))
+        assert array("I", own.encode(f"word {sentence}")).tolist() == library.encode(f"word {sentence}", add_special_tokens=False).ids
+    assert set(own._words) == {"word"}
+
+
+def test_languages_are_learned_from_any_table(spark):
+    schema = "doc_id bigint, text string, lang string, gram string, n string"
+    assert language_profiles.learn_profiles(spark.createDataFrame([], schema)) == {}
+    rows = [(1, "abc abc", "x", "clash", "clash"), (1, "abc abc", "x", "clash", "clash"), (None, "zzz", "y", None, None)]
+    table = spark.createDataFrame(rows, schema)
+    profiles = language_profiles.learn_profiles(table)
+    found = table.select(language_profiles.language_of(table.text, profiles).alias("p")).collect()
+    assert [r.p.lang_pred for r in found] == ["x", "x", "y"]
+
+
 def test_byte_pairs_match_merging(rank_file):
     own = byte_bpe.byte_pair_encoder(rank_file)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=own._ranks, special_tokens={})
@@ -160,7 +179,7 @@ def test_languages_of_unseen_documents(spark):
     labelled = [(i, text(lang, 80), lang) for i, lang in enumerate(list(syllables) * 30)] + [(1000, None, "one"), (1001, "x", None)]
     profiles = language_profiles.learn_profiles(spark.createDataFrame(labelled, "doc_id bigint, text string, lang string"), sample=20)
     assert set(profiles) == set(syllables)
-    unseen = [(text(lang, n), lang) for lang in syllables for n in (5, 40, 9000)] + [(None, "und"), ("12 !?\n", "und"), ("", "und")]
+    unseen = [(text(lang, n), lang) for lang in syllables for n in (5, 40, 9000)] + [(None, "und"), ("12 !?\n", "und"), ("", "und"), ("½ ² ³", "und"), ("Ⅷ ① \u0301", "und")]
     frame = spark.createDataFrame(unseen, "text string, lang string")
     rows = frame.select("lang", language_profiles.language_of(frame.text, profiles).alias("p")).collect()
     assert [r.p.lang_pred for r in rows] == [r.lang for r in rows]
