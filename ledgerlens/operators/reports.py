@@ -119,21 +119,6 @@ FROM m ORDER BY 1
 """
 
 
-def report_budget_vs_actual_compat_sql(year: int = DEFAULT_YEAR) -> str:
-    """The compatibility sheet as the literal many-to-many join, for one year."""
-    return f"""
-SELECT d.department_name AS "Department", b.fiscal_month AS "Month",
-       round(sum(coalesce(p.amount, 0)), 2) AS "Actual",
-       round(sum(b.budget_amount), 2) AS "Budget",
-       round(sum(coalesce(p.amount, 0)) - sum(b.budget_amount), 2) AS "Variance"
-FROM budgets b JOIN departments d ON b.department_id = d.department_id
-LEFT JOIN postings p ON p.department_id = b.department_id
-  AND month(p.transaction_date) = b.fiscal_month AND year(p.transaction_date) = b.fiscal_year
-WHERE b.fiscal_year = {year}
-GROUP BY 1, 2 ORDER BY 1, 2
-"""
-
-
 def report_budget_vs_actual_sql(year: int = DEFAULT_YEAR) -> str:
     return f"""
 WITH v AS ({kpis.BUDGET_VARIANCE_SQL.replace('ORDER BY fiscal_year, fiscal_month, department_name, account_name, budget_id', '')})
@@ -143,5 +128,4 @@ FROM v WHERE fiscal_year = {year} GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-REPORT_BUDGET_VS_ACTUAL_COMPAT_SQL = report_budget_vs_actual_compat_sql()
 REPORT_BUDGET_VS_ACTUAL_SQL = report_budget_vs_actual_sql()

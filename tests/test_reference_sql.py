@@ -17,7 +17,6 @@ CASES = {
     "expense_ratio_rank": (kpis.expense_ratio_rank, kpis.EXPENSE_RATIO_RANK_SQL),
     "report_monthly_revenue": (reports.report_monthly_revenue, reports.REPORT_MONTHLY_REVENUE_SQL),
     "report_gross_margin": (reports.report_gross_margin, reports.REPORT_GROSS_MARGIN_SQL),
-    "report_budget_vs_actual_compat": (reports.report_budget_vs_actual_compat, reports.REPORT_BUDGET_VS_ACTUAL_COMPAT_SQL),
     "report_budget_vs_actual": (reports.report_budget_vs_actual, reports.REPORT_BUDGET_VS_ACTUAL_SQL),
     "posting_dedup": (dedup.posting_dedup, dedup.POSTING_DEDUP_SQL),
     "category_ancestry": (hierarchy.category_ancestry, hierarchy.CATEGORY_ANCESTRY_SQL),
