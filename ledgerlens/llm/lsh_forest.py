@@ -246,7 +246,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     def compared(pieces: DataFrame) -> DataFrame:
         # Each text is joined once, whatever number of pieces it is in.
         wanted = places.join(pieces.groupBy("digest").agg(F.collect_list("piece").alias("pieces")), "digest")
-        texts = documents.select(row_number(documents).alias("row"), "text").join(materialize(wanted, "set_pieces"), "row")
+        # The sets grow as the table does, so they are never broadcast.
+        wanted = materialize(wanted, "set_pieces").hint("merge")
+        texts = documents.select(row_number(documents).alias("row"), "text").join(wanted, "row")
         texts = texts.select("digest", "text", F.explode("pieces").alias("piece"))
         return materialize(similar_groups(texts, shingle_words, min_percent), "set_links")
 
