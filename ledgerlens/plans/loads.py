@@ -38,29 +38,26 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.base = base or {}
 
-    def committed(self) -> list[str]:
-        """Ids of committed loads (a short list: one entry per run, not per row)."""
+    def committed(self) -> dict[str, list[str]]:
+        """The committed loads with their tables (a short list: one entry per run, not per row).
+
+        The markers name the tables of each load, so no load is opened to find them.
+        """
         try:
-            reader = self.spark.read.schema("load_id string").option("recursiveFileLookup", "true")
-            marks = reader.json(f"{self.root}/_commits")
+            reader = self.spark.read.schema("load_id string, tables array<string>").option("recursiveFileLookup", "true")
+            marks = reader.json(f"{self.root}/_commits").collect()
         except AnalysisException as error:
             if not is_missing_path(error):
                 raise
-            return []
-        return sorted(r["load_id"] for r in marks.select("load_id").distinct().collect())
+            return {}
+        return dict(sorted((r["load_id"], r["tables"]) for r in marks))
+
+    def holds(self, name: str) -> bool:
+        """Whether any committed load has rows of table ``name``."""
+        return bool(self._load_paths(name))
 
     def _load_paths(self, name: str) -> list[str]:
-        paths = []
-        for load_id in self.committed():
-            path = f"{self.root}/_loads/{load_id}/{name}"
-            try:
-                self.spark.read.parquet(path).schema
-            except AnalysisException as error:
-                if not is_missing_path(error):
-                    raise
-                continue
-            paths.append(path)
-        return paths
+        return [f"{self.root}/_loads/{load_id}/{name}" for load_id, tables in self.committed().items() if name in tables]
 
     def loaded(self, name: str, schema) -> DataFrame | None:
         """Rows of table ``name`` added by committed loads, or None if there are none."""
@@ -99,7 +96,7 @@ class LedgerStore:
         load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/_loads/{load_id}/{name}")
-        mark = self.spark.createDataFrame([(load_id,)], "load_id string")
+        mark = self.spark.createDataFrame([(load_id, list(tables))], "load_id string, tables array<string>")
         mark.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{load_id}")
         return load_id
 
@@ -229,16 +226,15 @@ def feed_ingest(store: LedgerStore, lines: DataFrame, ledger: Ledger, load_time:
         done = done.select(F.col("file_name").alias("done_file"), F.col("line_number").alias("done_line"))
         same = F.col("file_name").eqNullSafe(F.col("done_file")) & F.col("line_number").eqNullSafe(F.col("done_line"))
         todo = lines.join(done, same, "left_anti")
-    parsed = parse_feed(todo)
-    checked = validate_feed_rows(parsed.where(F.col("reason").isNull()).drop("reason", "line"), ledger)
-    accepted = checked.where(F.col("reason").isNull()).select(*FEED_ROW_COLUMNS)
-    rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason").unionByName(
-        checked.where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason")
-    )
     if not todo.isEmpty():
+        # Lines are parsed and checked once; what follows reads the staged rows.
+        parsed = parse_feed(todo).withColumnRenamed("reason", "malformed")
+        checked = validate_feed_rows(parsed, ledger).withColumn("reason", F.coalesce("malformed", "reason"))
         staged = f"{store.root}/_staging/{uuid.uuid4().hex}"
-        accepted.write.parquet(staged)
-        accepted_rows = store.spark.read.parquet(staged)
+        checked.select(*FEED_ROW_COLUMNS, "reason").write.parquet(staged)
+        rows = store.spark.read.parquet(staged)
+        accepted_rows = rows.where("reason IS NULL").select(*FEED_ROW_COLUMNS)
+        rejects = rows.where("reason IS NOT NULL").select("file_name", "line_number", "reason")
         top = store.max_id("postings", "transaction_id")
         postings = surrogate_keys(accepted_rows, top, "transaction_id").withColumn(
             "created_at", local_time(load_time)

@@ -9,6 +9,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,21 @@ from pyspark.sql import functions as F
 
 from ledgerlens.model import Ledger, read_table
 from ledgerlens.operators import (
+    aging,
     analysis,
     approx,
+    budget_versions,
     dashboard,
     dedup,
+    digits,
     hierarchy,
     kpis,
     learn,
     quality,
     reports,
+    resent_files,
 )
-from ledgerlens.plans import exports, loads
+from ledgerlens.plans import anonymized, bi_extract, exports, loads, month_end
 from ledgerlens.session import work_path
 from ledgerlens.sources import csv_feed, ledger_io, synth
 from ledgerlens.streaming import ledger_streams as streams
@@ -212,6 +217,19 @@ def inactive_account_postings(spark: SparkSession, location: str) -> DataFrame:
     return analysis.inactive_account_postings(_ledger(spark, location))
 
 
+def open_balance_aging(spark: SparkSession, location: str) -> DataFrame:
+    return aging.open_balance_aging(_ledger(spark, location))
+
+
+def first_digit_test(spark: SparkSession, location: str) -> DataFrame:
+    return digits.first_digit_test(_ledger(spark, location))
+
+
+def budget_in_force(spark: SparkSession, location: str) -> DataFrame:
+    ledger = _ledger(spark, location)
+    return budget_versions.budget_in_force(ledger.postings, ledger.budgets, read_table(spark, location, "budget_submissions"))
+
+
 def category_ancestry(spark: SparkSession, location: str) -> DataFrame:
     return hierarchy.category_ancestry(_ledger(spark, location))
 
@@ -362,6 +380,18 @@ def feed_ingest(spark: SparkSession, location: str) -> DataFrame:
     return loads.feed_ingest(store, read_table(spark, location, "feed_lines"), ledger, LOAD_TIME)
 
 
+def resent_feed_files(spark: SparkSession, location: str) -> DataFrame:
+    return resent_files.resent_feed_files(read_table(spark, location, "feed_lines"))
+
+
+def month_end_run(spark: SparkSession, location: str) -> DataFrame:
+    """Month-end job over the stored ledger and everything waiting to be loaded."""
+    ledger, folder = _ledger(spark, location), work_path(spark, "month_end")
+    store = loads.LedgerStore(spark, f"{folder}/store", {"budgets": ledger.budgets})
+    lines, submissions = read_table(spark, location, "feed_lines"), read_table(spark, location, "budget_submissions")
+    return month_end.month_end_run(store, ledger, lines, submissions, LOAD_TIME, f"{folder}/reports", year=2024)
+
+
 def synth_postings(spark: SparkSession, location: str) -> DataFrame:
     """As many synthetic postings as the stored ledger holds, over 2023-2024."""
     ledger = _ledger(spark, location)
@@ -398,6 +428,18 @@ def kpi_suite_export(spark: SparkSession, location: str) -> DataFrame:
     return exports.kpi_suite_export(_ledger(spark, location), work_path(spark, "kpi_suite"))
 
 
+def bi_ledger_extract(spark: SparkSession, location: str) -> DataFrame:
+    return bi_extract.bi_ledger_extract(_ledger(spark, location), work_path(spark, "bi_extract"))
+
+
+def anonymized_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """The setting ``ledgerlens.anonymization.secret`` keeps keys alike between runs; without
+    it every run has a secret of its own."""
+    secret = spark.conf.get("ledgerlens.anonymization.secret", None) or secrets.token_hex(32)
+    postings = read_table(spark, location, "postings")
+    return anonymized.anonymized_ledger(postings, secret.encode(), work_path(spark, "anonymized_ledger"))
+
+
 def summary_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Build the stored summary, then refresh its two latest months."""
     postings = read_table(spark, location, "postings")
