@@ -19,31 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.token_files import storage
 from ledgerlens.session import materialize
 
 BLOCK_TOKENS = 1 << 22
 BLOCKS = "path string, at bigint, n_ids bigint, boundaries array<bigint>"
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """The file at ``path``, a local path or an address that Arrow can read."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    system, name = fs.FileSystem.from_uri(path)
-    return system.open_input_file(name)
-
-
 def searched_blocks(spark: SparkSession, path: str, separator: int, id_bytes: int, block_tokens: int) -> DataFrame:
     """One row per block: where it starts, its number of ids and the places of separators."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                with open_file(row["path"]) as f:
+                system, name = storage(row["path"])
+                with system.open_input_file(name) as f:
                     ids = np.frombuffer(f.read_at(block_tokens * id_bytes, row["at"] * id_bytes), dtype=f"<u{id_bytes}")
                 found = {**row, "n_ids": len(ids), "boundaries": np.flatnonzero(ids == separator) + row["at"]}
                 yield pa.RecordBatch.from_pylist(

@@ -14,7 +14,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import byte_bpe, chat_format, language_profiles, packing, separator_scan
+from ledgerlens.llm import byte_bpe, chat_format, language_profiles, packing, separator_scan, token_files
 from ledgerlens.llm.word_tokens import WordEncoder, word_encoder
 
 ODD_CHARS = "aaab  \n\t\x1c\x85\xa0'stdll.,;!?09٣äßéç漢😀éΣİABC\x00\x0b\x0c|<>"
@@ -188,6 +188,24 @@ def test_languages_of_unseen_documents(spark):
     assert {(r.p.lang_pred, r.p.score) for r in nothing} == {("und", 0.0)}
 
 
+def test_written_token_files(spark, word_tokenizer, tmp_path):
+    # Texts made up for the test; one names the end marker.
+    texts = ["a <|endoftext|> b", "plain words", None, "", "é " * 50]
+    frame = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id bigint, text string, file string")
+    written = token_files.write_token_files(frame, f"file:{tmp_path}/files", word_tokenizer, 49407).collect()
+    library = Tokenizer.from_str(word_tokenizer)
+    library.encode_special_tokens = True
+    found = {}
+    for name in {r.file for r in written}:
+        ids = array("H", (tmp_path / "files" / name).read_bytes()).tolist()
+        for r in sorted((r for r in written if r.file == name), key=lambda r: r.nth):
+            end = ids.index(49407)
+            found[r.doc_id], ids = ids[:end], ids[end + 1 :]
+        assert not ids
+    assert found == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+    assert token_files.storage(f"file:{tmp_path}")[1] == str(tmp_path)
+
+
 @pytest.mark.parametrize("block", [1, 3, 7, 1000])
 def test_separators_in_token_files(spark, tmp_path, block):
     rng = random.Random(9)
