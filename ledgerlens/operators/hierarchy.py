@@ -3,7 +3,7 @@
 Both work by doubling over the parent links: pointer jumping for ancestry, binary
 lifting for subtree totals. Each round is a join over one row per category (a
 dimension) written to the work folder, and the number of rounds grows with the
-logarithm of the number of categories, so chains of any length cost a few rounds.
+logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ def ancestry_jumps(ledger: Ledger) -> tuple[DataFrame, int]:
 
     Every category starts pointing at its parent (or at itself when its parent is
     NULL or missing, which ends its chain); each round replaces the target by the
-    target's target, doubling the reach. After :func:`_rounds` rounds every acyclic
-    chain has reached its end; an unresolved category's target lies on the cycle its
-    chain runs into. Each round is one self-join of the category table, written to
+    target's target, doubling the reach, until all chains have ended. After
+    :func:`_rounds` rounds every acyclic chain has; the target of a category that is
+    still unresolved lies on the cycle its chain runs into. Each round is one self-join of the category table, written to
     the work folder so the plan does not grow with the rounds.
     """
     cats = ledger.categories.select("category_id", "parent_id")
@@ -62,6 +62,8 @@ def ancestry_jumps(ledger: Ledger) -> tuple[DataFrame, int]:
             F.when(F.col("a.done"), F.col("a.broken")).otherwise(F.col("b.broken")).alias("broken"),
         )
         state = materialize(step, "category_jumps")
+        if state.where(~F.col("done")).isEmpty():
+            break
     return state, n
 
 
@@ -114,8 +116,8 @@ def category_tree_rollup(ledger: Ledger) -> DataFrame:
     of its descendants less than ``2^k`` links below it and its ancestor exactly
     ``2^k`` links up. A round adds, to each category, the totals held by the
     categories whose ``2^k``-ancestor it is (those cover the descendants ``2^k`` to
-    ``2^(k+1) - 1`` links below), and squares the jump. :func:`_rounds` rounds cover
-    any depth, and every round is a pair of joins over one row per category.
+    ``2^(k+1) - 1`` links below), and squares the jump, until no category has an ancestor
+    that far up. Every round is a pair of joins over one row per category.
     """
     jumps, n = ancestry_jumps(ledger)
     hit = jumps.where(~F.col("done")).select("t").orderBy("t").limit(1).collect()
@@ -140,7 +142,7 @@ def category_tree_rollup(ledger: Ledger) -> DataFrame:
         )
     )
     state = materialize(state, "category_subtrees")
-    for _ in range(_rounds(n)):
+    while not state.where(F.col("up").isNotNull()).isEmpty():
         gathered = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("category_id")).agg(
             F.sum("sd").alias("add_d"), F.sum("sc").alias("add_c")
         )

@@ -27,6 +27,7 @@ from ledgerlens.sources.csv_feed import FEED_ROW_COLUMNS, parse_feed
 from ledgerlens.sources.synth import synth_budgets, synth_postings
 
 BUDGET_KEY = ["department_id", "account_id", "fiscal_year", "fiscal_month"]
+MARKER = "load_id string, tables array<string>, replaces array<string>"
 BUDGET_COLUMNS = [f.name for f in SCHEMAS["budgets"].fields]
 
 
@@ -41,16 +42,18 @@ class LedgerStore:
     def committed(self) -> dict[str, list[str]]:
         """The committed loads with their tables (a short list: one entry per run, not per row).
 
-        The markers name the tables of each load, so no load is opened to find them.
+        The markers name the tables of each load, so no load is opened to find them. Tables
+        that a later load replaces are left out.
         """
         try:
-            reader = self.spark.read.schema("load_id string, tables array<string>").option("recursiveFileLookup", "true")
+            reader = self.spark.read.schema(MARKER).option("recursiveFileLookup", "true")
             marks = reader.json(f"{self.root}/_commits").collect()
         except AnalysisException as error:
             if not is_missing_path(error):
                 raise
             return {}
-        return dict(sorted((r["load_id"], r["tables"]) for r in marks))
+        replaced = {(old, name) for r in marks for old in r["replaces"] for name in r["tables"]}
+        return {r["load_id"]: [t for t in r["tables"] if (r["load_id"], t) not in replaced] for r in sorted(marks, key=lambda r: r["load_id"])}
 
     def holds(self, name: str) -> bool:
         """Whether any committed load has rows of table ``name``."""
@@ -91,12 +94,16 @@ class LedgerStore:
         row = reduce(lambda a, b: a.unionByName(b), maxima).agg(F.max("m").alias("m")).collect()[0]
         return int(row["m"] or 0)
 
-    def commit(self, tables: dict[str, DataFrame]) -> str:
-        """Write every table of one load, then mark the load committed."""
+    def commit(self, tables: dict[str, DataFrame], replaces: list[str] | None = None) -> str:
+        """Write every table of one load, then mark the load committed.
+
+        With ``replaces``, the tables take the place of those in the earlier loads named. The
+        single marker makes both happen at once.
+        """
         load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/_loads/{load_id}/{name}")
-        mark = self.spark.createDataFrame([(load_id, list(tables))], "load_id string, tables array<string>")
+        mark = self.spark.createDataFrame([(load_id, list(tables), replaces or [])], MARKER)
         mark.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{load_id}")
         return load_id
 

@@ -20,6 +20,7 @@ from ledgerlens.model import Ledger
 AMOUNT_RANGES = {REVENUE: (500, 25000), EXPENSE: (200, 8000), COGS: (300, 10000)}
 DEFAULT_WEIGHTS = {REVENUE: 0.4, EXPENSE: 0.6, COGS: 0.0}
 BUDGET_RANGE = (3000, 15000)
+ACCOUNT_GROUPS = 32
 _SCALE = 1 << 53
 
 
@@ -100,19 +101,20 @@ def synth_postings(ledger: Ledger, n: int, start: dt.date = dt.date(2023, 1, 1),
 def synth_budgets(ledger: Ledger, year: int = 2024, seed: int = 42) -> DataFrame:
     """One budget per department, EXPENSE-type account and month of ``year``.
 
-    The account list (a size-checked dimension) is folded into one array row and
-    joined to every department, then months are exploded: the product is exactly
-    departments x expense accounts x 12 and is formed from dimension rows only.
+    Every department meets every account, which is exactly the result. Accounts are dealt
+    into groups and each department is paired with each group, so the product is formed in
+    as many places as there are groups and no table is gathered in one of them.
     """
     accts = ledger.dim("accounts").select("account_id", "category_id").join(
         ledger.dim("categories").select("category_id", "category_type"), "category_id"
     )
-    ids = accts.where(F.col("category_type") == EXPENSE).agg(F.collect_list("account_id").alias("ids"))
-    ids = ids.withColumn("k", F.lit(1))
-    depts = ledger.dim("departments").select("department_id").withColumn("k", F.lit(1))
-    rows = depts.join(F.broadcast(ids), "k").select(
+    group = F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_GROUPS))
+    dealt = accts.where(F.col("category_type") == EXPENSE).select("account_id", group.alias("account_group"))
+    groups = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(ACCOUNT_GROUPS - 1).cast("bigint")))
+    depts = ledger.dim("departments").select("department_id", groups.alias("account_group"))
+    rows = depts.join(dealt, "account_group").select(
         "department_id",
-        F.explode("ids").alias("account_id"),
+        "account_id",
         F.lit(year).alias("fiscal_year"),
     ).withColumn("fiscal_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     u = draw(seed, "budget", "department_id", "account_id", "fiscal_year", "fiscal_month")
