@@ -7,7 +7,10 @@ of consecutive segments stays within its proportional share of ``d``. Candidates
 therefore joined only on chains that begin within budget, and checked against the
 budgets of the longer chains before the full distance is computed.
 
-Equal fingerprints are merged before the join, so copies never form pairs.
+Equal fingerprints are merged before the join, so copies never form pairs. Each is then
+linked to one representative of every chain key that it shares with several others. Only
+pairs that these links leave apart are searched for, so a dense cluster gives links in
+proportion to its size.
 
 Edge cases: a text of fewer words than a shingle is one shingle; null, empty and
 white-space texts have fingerprint zero and are compared like any other; rows that
@@ -106,11 +109,22 @@ def within_budgets(difference: Column, start: Column, max_bits: int, segments: i
     return good
 
 
-def similar_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
-    """The pairs (a, b) of distinct fingerprints that differ in at most ``max_bits`` bits."""
+def _keyed(distinct: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """``distinct`` with the ``start`` and ``key`` of every chain, a row for each."""
     if not 0 < max_bits < segments:
         raise ValueError("the number of segments must exceed the distance")
-    keyed = distinct.select("fingerprint", F.inline(chain_keys(F.col("fingerprint"), max_bits, segments)))
+    return distinct.select("*", F.inline(chain_keys(F.col("fingerprint"), max_bits, segments)))
+
+
+def similar_fingerprints(
+    distinct: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS, group: str = "fingerprint"
+) -> DataFrame:
+    """The pairs (a, b) of distinct fingerprints that differ in at most ``max_bits`` bits.
+
+    With ``group``, a column of ``distinct``, pairs within a group are left out and the
+    others are given by their groups.
+    """
+    keyed = _keyed(distinct, max_bits, segments)
     a, b = keyed.alias("a"), keyed.alias("b")
     difference = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     return a.join(
@@ -118,9 +132,41 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, segments
         (F.col("a.start") == F.col("b.start"))
         & (F.col("a.key") == F.col("b.key"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
+        & (F.col(f"a.{group}") != F.col(f"b.{group}"))
         & within_budgets(difference, F.col("a.start"), max_bits, segments)
         & (F.bit_count(difference) <= max_bits),
-    ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+    ).select(F.col(f"a.{group}").alias("a"), F.col(f"b.{group}").alias("b"))
+
+
+def representative_links(distinct: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
+    """Pairs (a, b) of similar fingerprints, at most one for each fingerprint and chain key.
+
+    ``a`` is the lowest fingerprint with the key. Keys of one or two are left to the
+    search for pairs.
+    """
+    keyed = _keyed(distinct, max_bits, segments)
+    lowest = keyed.groupBy("start", "key").agg(F.min("fingerprint").alias("a"), F.count(F.lit(1)).alias("sharing"))
+    difference = F.col("a").bitwiseXOR(F.col("fingerprint"))
+    return (
+        keyed.join(lowest.where("sharing > 2"), ["start", "key"])
+        .where((F.col("a") != F.col("fingerprint")) & (F.bit_count(difference) <= max_bits))
+        .select("a", F.col("fingerprint").alias("b"))
+    )
+
+
+def _joined_groups(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """``distinct`` (fingerprint, component, ...) with the components that ``links`` connect made one."""
+    members = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    joined = distinct.join(members, "component", "left")
+    return joined.withColumn("component", F.coalesce("joined", "component")).drop("joined")
+
+
+def fingerprint_components(distinct: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
+    """``distinct`` with the ``component`` of each fingerprint, named by one of its fingerprints."""
+    alone = distinct.withColumn("component", F.col("fingerprint"))
+    near = materialize(_joined_groups(alone, representative_links(distinct.select("fingerprint"), max_bits, segments)), "represented")
+    open_pairs = similar_fingerprints(near.select("fingerprint", "component"), max_bits, segments, "component")
+    return _joined_groups(near, open_pairs)
 
 
 def near_duplicate_groups(
@@ -135,10 +181,7 @@ def near_duplicate_groups(
     prints = materialize(fingerprints(documents, shingle_words), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct_fingerprints")
-    members = connected_components(similar_fingerprints(distinct.select("fingerprint"), max_bits, segments))
-    rooted = distinct.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    rooted = fingerprint_components(distinct, max_bits, segments)
     firsts = rooted.groupBy("component").agg(F.min("first").alias("first"))
     groups = materialize(rooted.drop("first").join(firsts, "component").select("fingerprint", "first"), "fingerprint_groups")
     return prints.join(groups, "fingerprint").select(

@@ -183,6 +183,31 @@ def test_every_similar_pair_is_found(spark, max_bits, segments):
     assert {(r.a, r.b) for r in simhash.similar_fingerprints(frame, max_bits, segments).collect()} == near
 
 
+def test_dense_fingerprints_give_few_links(spark):
+    centres = [random.Random(i).getrandbits(63) for i in range(3)]
+    dense = [c ^ (1 << a) ^ (1 << b) for c in centres for a in range(40) for b in range(a)]
+    bridge = [centres[0] ^ 0b111 << 50, centres[0] ^ 0b111111 << 50]  # three bits apart each
+    distinct = sorted({*dense, *bridge, 77})
+    frame = spark.createDataFrame([(v,) for v in distinct], "fingerprint bigint")
+    root = {v: v for v in distinct}
+
+    def find(x):
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    pairs = 0
+    for i, a in enumerate(distinct):
+        for b in distinct[:i]:
+            if (a ^ b).bit_count() <= 3:
+                pairs += 1
+                root[find(a)] = find(b)
+    members = lambda rows: {frozenset(v for v, c in rows if c == own) for own in {c for _, c in rows}}
+    found = [(r.fingerprint, r.component) for r in simhash.fingerprint_components(frame).collect()]
+    assert members(found) == members([(v, find(v)) for v in distinct])
+    assert simhash.representative_links(frame).count() <= 10 * len(distinct) < pairs
+
+
 def test_components(spark):
     rng = random.Random(4)
     chain = [(i, i + 1) for i in range(0, 40)]
@@ -230,6 +255,19 @@ def test_line_deduplication(documents, texts):
     assert sorted(got) == sorted(expected)
 
 
+def test_common_line_is_dropped_like_any_other(spark, monkeypatch):
+    texts = [(i, f"Printed on every page\nOnly on page number {i}\nShared by pages of {i // 2}") for i in range(40)]
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    plans = []
+    for share in (1, 4):  # none is common, then the first line is
+        monkeypatch.setattr(line_dedup, "COMMON_SHARE", share)
+        plans.append({r.doc_id: r.text for r in line_dedup.deduplicated_lines(frame).collect()})
+    assert plans[0] == plans[1]
+    assert plans[0][0] == texts[0][1]
+    assert plans[0][2] == "Only on page number 2\nShared by pages of 1"
+    assert plans[0][3] == "Only on page number 3"
+
+
 KEY = "AKIA" + "Q7" * 8
 TOKEN = "aB3" * 13 + "x"
 SECRET_TEXTS = [
