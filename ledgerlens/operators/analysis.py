@@ -242,6 +242,50 @@ def margin_trend(ledger: Ledger, months: int = 6) -> DataFrame:
     )
 
 
+def margin_change_drivers(ledger: Ledger) -> DataFrame:
+    """How many points of gross margin each department added or cost against the year before.
+
+    A department's revenue counts at last year's company-wide cost per unit of revenue,
+    its COGS at this year's revenue. Over a year the effects therefore add up to the change
+    in gross margin. Years without revenue, or following one without, are left out.
+
+    Every yearly sum is used twice, as a figure of its own year and as the earlier
+    figure of the next, so years meet by grouping and departments without an id stay.
+    """
+    rows = classified(ledger, None, "transaction_date", "department_id").where(
+        F.col("transaction_date").isNotNull() & (is_revenue() | is_cogs())
+    )
+    sums = rows.groupBy(F.year("transaction_date").alias("year"), "department_id").agg(
+        sum_if(is_revenue()).alias("r"), sum_if(is_cogs()).alias("c")
+    )
+    nil = zero()
+    uses = F.array(
+        F.struct(F.col("year").alias("fiscal_year"), "r", "c", nil.alias("r0"), nil.alias("c0")),
+        F.struct((F.col("year") + 1).alias("fiscal_year"), nil.alias("r"), nil.alias("c"), F.col("r").alias("r0"), F.col("c").alias("c0")),
+    )
+    measures = ("r", "c", "r0", "c0")
+    pairs = materialize(
+        sums.select("department_id", F.inline(uses)).groupBy("fiscal_year", "department_id").agg(*[F.sum(m).alias(m) for m in measures]),
+        "yearly_margins",
+    )
+    company = pairs.groupBy("fiscal_year").agg(*[F.sum(m).cast("double").alias(f"all_{m}") for m in measures])
+    # One row per calendar year.
+    both = pairs.join(F.broadcast(company.where("all_r <> 0 AND all_r0 <> 0")), "fiscal_year")
+    revenue_change, cogs_change = F.col("r") - F.col("r0"), F.col("c") - F.col("c0")
+    return typed(
+        both.withColumns(
+            {
+                "revenue_change": revenue_change,
+                "cogs_change": cogs_change,
+                "revenue_effect": revenue_change.cast("double") * F.col("all_c0") / (F.col("all_r0") * F.col("all_r")) * 100,
+                "cogs_effect": (F.col("c0") - F.col("c")).cast("double") / F.col("all_r") * 100,
+            }
+        ),
+        "fiscal_year int, department_id bigint, revenue_change decimal(26,2), cogs_change decimal(26,2), "
+        "revenue_effect double, cogs_effect double",
+    )
+
+
 def cost_reduction(ledger: Ledger) -> DataFrame:
     """Per department name: total overspend against budget as a share of actual spend."""
     lines = kpis.budget_lines(ledger)
@@ -671,6 +715,26 @@ SELECT g.fiscal_month, g.gm AS gross_margin_pct, g.gm - b.gm AS margin_change_pt
 FROM g LEFT JOIN g b ON b.mi = g.mi - 6
 """
 
+MARGIN_CHANGE_DRIVERS_SQL = """
+WITH s AS (
+  SELECT year(p.transaction_date) AS y, p.department_id AS d,
+         coalesce(sum(p.amount) FILTER (WHERE t.category_type = 'REVENUE'), 0) AS r,
+         coalesce(sum(p.amount) FILTER (WHERE t.category_type = 'COGS'), 0) AS c
+  FROM postings p JOIN accounts a USING (account_id) JOIN transaction_categories t USING (category_id)
+  WHERE p.transaction_date IS NOT NULL
+    AND (t.category_type, upper(trim(p.transaction_type))) IN (('REVENUE', 'CREDIT'), ('COGS', 'DEBIT'))
+  GROUP BY ALL),
+w AS (SELECT y, sum(r)::DOUBLE AS r, sum(c)::DOUBLE AS c FROM s GROUP BY y),
+k AS (SELECT y, d FROM s UNION SELECT y + 1, d FROM s)
+SELECT k.y, k.d, coalesce(n.r, 0) - coalesce(o.r, 0), coalesce(n.c, 0) - coalesce(o.c, 0),
+       (coalesce(n.r, 0) - coalesce(o.r, 0))::DOUBLE * wo.c / (wo.r * wn.r) * 100,
+       (coalesce(o.c, 0) - coalesce(n.c, 0))::DOUBLE / wn.r * 100
+FROM k JOIN w wn ON wn.y = k.y JOIN w wo ON wo.y = k.y - 1
+LEFT JOIN s n ON n.y = k.y AND n.d IS NOT DISTINCT FROM k.d
+LEFT JOIN s o ON o.y = k.y - 1 AND o.d IS NOT DISTINCT FROM k.d
+WHERE wn.r <> 0 AND wo.r <> 0
+"""
+
 COST_REDUCTION_SQL = f"""
 WITH v AS ({_BUDGET_LINES}),
 d AS (SELECT department_name, coalesce(sum(CASE WHEN actual - budget > 0 THEN actual - budget END), 0) AS overspend,

@@ -27,6 +27,7 @@ from ledgerlens.operators import (
     hierarchy,
     kpis,
     learn,
+    partners,
     quality,
     reports,
     resent_files,
@@ -161,6 +162,14 @@ def margin_trend(spark: SparkSession, location: str) -> DataFrame:
     return analysis.margin_trend(_ledger(spark, location))
 
 
+def margin_change_drivers(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.margin_change_drivers(_ledger(spark, location))
+
+
+def partner_spend(spark: SparkSession, location: str) -> DataFrame:
+    return partners.partner_spend(_ledger(spark, location))
+
+
 def cost_reduction(spark: SparkSession, location: str) -> DataFrame:
     return analysis.cost_reduction(_ledger(spark, location))
 

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledgerlens.model import SCHEMAS, Ledger
-from ledgerlens.operators import analysis
+from ledgerlens.operators import analysis, partners
 
 POSTINGS = [
     ("2023-01-10", 1, 11, 100, "CREDIT"),
@@ -139,3 +139,38 @@ def test_growth_of_expenses_and_inactive_accounts(small):
         ("South", 2023, 250, None, None),
     ]
     assert _rows(analysis.inactive_account_postings(small)) == [(32, "32", 2024, 1, 60)]
+
+
+def test_margin_change_by_department(small):
+    rows = sorted(_rows(analysis.margin_change_drivers(small)))
+    assert [r[:4] for r in rows] == [(2024, 1, 0, -70), (2024, 2, -300, 0)]
+    assert [r[4] for r in rows] == pytest.approx([0, -300 * 70 / (450 * 150) * 100])
+    assert [r[5] for r in rows] == pytest.approx([70 / 150 * 100, 0])
+    before, now = 100 - 70 / 450 * 100, 100
+    assert sum(r[4] + r[5] for r in rows) == pytest.approx(now - before)
+
+
+def test_partner_spend_merges_spellings(spark, small):
+    texts = [
+        ("Office lease - Ünal Works", 31, 10, "DEBIT"),
+        ("Office lease — Ünal Works ✓ réf. 12", 31, 20, "DEBIT"),
+        (" office  lease UNAL-WORKS 04/23 ", 31, 30, "DEBIT"),
+        ('Repairs, "Ünal Works", batch 7', 21, 40, "DEBIT"),
+        ("Repairs for Acme S.A.: pump, valve - and seal", 31, 50, "DEBIT"),
+        ("Repairs Acme S.A.", 11, 60, "CREDIT"),
+        ("Unknown activity", 31, 50, "DEBIT"),
+        ("word", 11, 20, "CREDIT"),
+        ("", 11, 10, "CREDIT"),
+        (None, 11, 10, "CREDIT"),
+        ("Repairs Acme S.A.", 11, 70, "DEBIT"),  # taken back: no revenue
+    ]
+    postings = [(i, None, 1, acc, text, D(a), side, None, None) for i, (text, acc, a, side) in enumerate(texts)]
+    ledger = small.replace(postings=spark.createDataFrame(postings, SCHEMAS["postings"]))
+    assert sorted(_rows(partners.partner_spend(ledger)), key=str) == [
+        ("Acme S.A.", 1, 2, 50, 25, 60, 60),
+        ("Ünal Works", 2, 4, 100, 50, 0, 0),
+        (None, 0, 4, 50, 25, 40, 40),
+    ]
+    nothing = small.replace(postings=ledger.postings.limit(0))
+    assert partners.partner_spend(nothing).isEmpty()
+    assert analysis.margin_change_drivers(nothing).isEmpty()
