@@ -33,23 +33,40 @@ NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 LETTER = regex.compile(r"\p{L}")
 # A character takes 21 bits, so three of them fit a signed 64-bit number.
 CHAR_BITS = 21
+# Long texts are counted piece by piece, as the numbers take far more room than the text.
+CHARS_AT_A_TIME = 1_000_000
 
 
-def grams(text: str) -> np.ndarray:
-    """The one- to three-letter grams of ``text``, numbered; words are padded by spaces."""
-    letters = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not LETTER.search(letters):
-        return np.empty(0, dtype=np.int64)
-    one = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype="<u4").astype(np.int64)
+def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One ascending list of values and their counts out of several."""
+    if len(found) == 1:
+        return found[0]
+    values, at = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True)
+    return values, np.bincount(at, np.concatenate([c for _, c in found]), len(values)).astype(np.int64)
+
+
+def _grams(text: str, n: int) -> np.ndarray:
+    """The grams that begin in the first ``n`` characters of ``text``, numbered."""
+    one = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.int64)
     two = (one[:-1] << CHAR_BITS) + one[1:]
     three = (two[:-1] << CHAR_BITS) + one[2:]
     space = one == ord(" ")
-    return np.concatenate([one[~space], two, three[~space[1:-1]]])
+    return np.concatenate([one[:n][~space[:n]], two[:n], three[:n][~space[1:-1][:n]]])
+
+
+def gram_counts(text: str, chars_at_a_time: int = CHARS_AT_A_TIME) -> tuple[np.ndarray, np.ndarray]:
+    """The one- to three-letter grams of ``text`` as ascending numbers, and how often each
+    occurs; words are padded by spaces."""
+    letters = NOT_LETTERS.sub(" ", text.lower()).strip()
+    if not LETTER.search(letters):
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    padded = f" {letters} "
+    pieces = (padded[at : at + chars_at_a_time + 2] for at in range(0, len(padded), chars_at_a_time))
+    return _merged([np.unique(_grams(piece, chars_at_a_time), return_counts=True) for piece in pieces])
 
 
-def most_frequent(found: np.ndarray, n: int = PROFILE_GRAMS) -> np.ndarray:
-    """The ``n`` most frequent values, most frequent first, ties by value."""
-    values, counts = np.unique(found, return_counts=True)
+def most_frequent(values: np.ndarray, counts: np.ndarray, n: int = PROFILE_GRAMS) -> np.ndarray:
+    """The ``n`` most frequent of the ascending ``values``, most frequent first, ties by value."""
     if len(values) > n:
         enough = counts >= np.partition(counts, -n)[-n]
         values, counts = values[enough], counts[enough]
@@ -70,7 +87,7 @@ def learn_profiles(labelled: DataFrame, n: int = PROFILE_GRAMS, sample: int = SA
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                values, counts = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
+                values, counts = _merged([gram_counts(t) for t in texts])
                 yield pd.DataFrame({"lang": lang, "gram": values, "n": counts})
 
     counts = sampled.mapInPandas(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -93,7 +110,7 @@ def language_of(text: Column, profiles: dict[str, list[int]], n: int = PROFILE_G
         places[i, np.searchsorted(known, profiles[lang])] = np.arange(len(profiles[lang]))
 
     def nearest(content: str | None) -> tuple[str, float]:
-        own = most_frequent(grams(content or ""), n)
+        own = most_frequent(*gram_counts(content or ""), n)
         if not len(own) or not langs:
             return UNDETERMINED, 0.0
         at = np.minimum(np.searchsorted(known, own), len(known) - 1)

@@ -11,6 +11,7 @@ from array import array
 from collections import Counter
 
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -188,6 +189,47 @@ def test_languages_of_unseen_documents(spark):
     assert {(r.p.lang_pred, r.p.score) for r in nothing} == {("und", 0.0)}
 
 
+def _counted_grams(text):
+    """The one- to three-character strings within words and across their edges, counted one by one."""
+    padded = f" {' '.join(regex.findall('[\\p{L}\\p{M}]+', text.lower()))} "
+    found = Counter(padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1))
+    return {g: c for g, c in found.items() if g != " " and not (len(g) == 3 and g[1] == " ")}
+
+
+@pytest.mark.parametrize("piece", [1, 2, 3, 10, 1_000_000])
+def test_grams_counted_piece_by_piece(piece):
+    number = lambda gram: sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram)))
+    for text in _odd_texts(200):
+        expected = {number(g): c for g, c in _counted_grams(text).items()} if regex.search(r"\p{L}", text.lower()) else {}
+        values, counts = language_profiles.gram_counts(text, piece)
+        assert dict(zip(values.tolist(), counts.tolist(), strict=True)) == expected, repr(text)
+        assert values.tolist() == sorted(expected)
+
+
+def test_distances_match_a_loop_over_grams(spark):
+    rng = random.Random(10)
+    text = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(n))
+    labelled = [(i, text(letters, 60), letters) for i, letters in enumerate(["abcde", "cdefg", "efghi"] * 5)]
+    size = 40
+    top = lambda counts: sorted(counts, key=lambda g: (-counts[g], sum(ord(c) << 21 * i for i, c in enumerate(reversed(g)))))[:size]
+    learned = {}
+    for _, t, letters in labelled:
+        learned.setdefault(letters, Counter()).update(_counted_grams(t))
+    profiles = language_profiles.learn_profiles(spark.createDataFrame(labelled, "doc_id bigint, text string, lang string"), size)
+    texts = [text(letters, n) for letters in ("abcde", "cdefg", "efghi", "bdfhx", "xyz") for n in (1, 3, 30)] * 2
+    frame = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, lang_pred int")
+    rows = frame.select("text", language_profiles.language_of(frame.text, profiles, size).alias("p")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        own, distances = top(_counted_grams(r.text)), {}
+        for letters in sorted(learned):
+            places = {g: i for i, g in enumerate(top(learned[letters]))}
+            distances[letters] = sum(abs(places[g] - i) if g in places else size for i, g in enumerate(own))
+        nearest = min(distances, key=distances.get)
+        assert r.p.lang_pred == nearest
+        assert r.p.score == pytest.approx(1 - distances[nearest] / (size * len(own)))
+
+
 def test_written_token_files(spark, word_tokenizer, tmp_path):
     # Texts made up for the test; one names the end marker.
     texts = ["a <|endoftext|> b", "plain words", None, "", "é " * 50]
