@@ -7,10 +7,9 @@ of consecutive segments stays within its proportional share of ``d``. Candidates
 therefore joined only on chains that begin within budget, and checked against the
 budgets of the longer chains before the full distance is computed.
 
-Equal fingerprints are merged before the join, so copies never form pairs. Each is then
-linked to one representative of every chain key that it shares with several others. Only
-pairs that these links leave apart are searched for, so a dense cluster gives links in
-proportion to its size.
+Equal fingerprints are merged before the join, so copies never form pairs. Each then joins
+the group of the lowest similar fingerprint that represents one of its chain keys. The
+search returns only pairs between groups, by their groups, so a dense cluster gives few.
 
 Edge cases: a text of fewer words than a shingle is one shingle; null, empty and
 white-space texts have fingerprint zero and are compared like any other; rows that
@@ -154,19 +153,19 @@ def representative_links(distinct: DataFrame, max_bits: int = MAX_BITS, segments
     )
 
 
-def _joined_groups(distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """``distinct`` (fingerprint, component, ...) with the components that ``links`` connect made one."""
-    members = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
-    joined = distinct.join(members, "component", "left")
-    return joined.withColumn("component", F.coalesce("joined", "component")).drop("joined")
-
-
 def fingerprint_components(distinct: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
-    """``distinct`` with the ``component`` of each fingerprint, named by one of its fingerprints."""
-    alone = distinct.withColumn("component", F.col("fingerprint"))
-    near = materialize(_joined_groups(alone, representative_links(distinct.select("fingerprint"), max_bits, segments)), "represented")
-    open_pairs = similar_fingerprints(near.select("fingerprint", "component"), max_bits, segments, "component")
-    return _joined_groups(near, open_pairs)
+    """``distinct`` with the ``component`` of each fingerprint, named by one of its fingerprints.
+
+    Fingerprints with the same lowest representative form a group, and similar pairs from
+    different groups connect these. Only such pairs are returned by the search.
+    """
+    lowest = representative_links(distinct.select("fingerprint"), max_bits, segments)
+    lowest = lowest.groupBy(F.col("b").alias("fingerprint")).agg(F.min("a").alias("lowest"))
+    grouped = distinct.join(lowest, "fingerprint", "left").withColumn("group", F.coalesce("lowest", "fingerprint")).drop("lowest")
+    grouped = materialize(grouped, "represented")
+    links = similar_fingerprints(grouped.select("fingerprint", "group"), max_bits, segments, "group")
+    components = connected_components(links).withColumnRenamed("node", "group")
+    return grouped.join(components, "group", "left").withColumn("component", F.coalesce("component", "group")).drop("group")
 
 
 def near_duplicate_groups(
