@@ -15,6 +15,7 @@ COLUMNS = (
 )
 MIN_SECRET_BYTES = 16
 _BLOCK_BYTES = 64
+ROWS_PER_FILE = 1_000_000
 
 
 def keyed_hash(value: Column, secret: bytes) -> Column:
@@ -43,11 +44,15 @@ def anonymized(postings: DataFrame, secret: bytes) -> DataFrame:
 
 
 def anonymized_ledger(postings: DataFrame, secret: bytes, target: str) -> DataFrame:
-    """Write the anonymized postings as CSV with a header to ``target``; returns them read back.
+    """Write the anonymized postings as gzipped CSV with a header to ``target``; returns them read back.
+
+    Keys are long hexadecimal text, which takes less than half the room when compressed. A
+    compressed file is read by one task, so files are kept to ``ROWS_PER_FILE``.
 
     The plan of this job contains the secret in a form that can be undone, so plans and event
     logs deserve the same care as the secret.
     """
     exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    anonymized(postings, secret).write.mode("overwrite").options(**exact).csv(target)
+    writer = anonymized(postings, secret).write.mode("overwrite").options(**exact)
+    writer.options(compression="gzip", maxRecordsPerFile=ROWS_PER_FILE).csv(target)
     return postings.sparkSession.read.schema(COLUMNS).options(**exact).csv(target)

@@ -85,6 +85,7 @@ def test_anonymized_ledger(spark):
     originals = {new: old for old, new in anonymized.KEYS.items()}
     rows = [tuple(expect(originals[n], r[originals[n]]) if n in originals else r[n] for n in names) for r in postings.collect()]
     assert _rows(shared) == sorted(rows, key=repr)
+    assert all(file.endswith(".csv.gz") for file in shared.inputFiles())
     # Hashing every department without the secret finds none of the keys.
     keys = {r[0] for r in shared.select("department_key").distinct().collect()}
     tried = {hashlib.sha256(f"{p}{i}".encode()).hexdigest() for i in range(100_000, 101_000) for p in ("", "department_id:")}
