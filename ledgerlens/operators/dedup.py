@@ -13,15 +13,17 @@ def load_order() -> Column:
     return F.struct(F.col("created_at").isNull().alias("unknown"), F.col("created_at").alias("at"))
 
 
-def first_load(postings: DataFrame, key: str = "transaction_id") -> DataFrame:
+def first_load(postings: DataFrame, key: str = "transaction_id", partitions: int | None = None) -> DataFrame:
     """Keep, per ``key``, the copy with the smallest ``created_at`` (NULL counts as latest).
 
     Rows are brought together by key before they are grouped, so they are sorted only
     once. Few rows are copies, so little would be saved by grouping before the shuffle.
+    With ``partitions``, the result has that many, ready for a table with as many buckets.
     """
     cols = [c for c in postings.columns if c != key]
     best = F.min_by(F.struct(*cols), load_order()).alias("row")
-    return postings.repartition(key).groupBy(key).agg(best).select(key, *[F.col(f"row.{c}").alias(c) for c in cols])
+    together = postings.repartition(partitions, key) if partitions else postings.repartition(key)
+    return together.groupBy(key).agg(best).select(key, *[F.col(f"row.{c}").alias(c) for c in cols])
 
 
 def posting_dedup(ledger: Ledger) -> DataFrame:

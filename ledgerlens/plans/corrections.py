@@ -4,10 +4,15 @@ The ledger is kept as signed rows: an addition is a row with sign 1, a removal t
 with sign -1, and a correction is both. What a posting looks like now is what its signs leave
 over. The summary is additive, so the signed rows of a load, summed by group, are all that it
 needs; it is never built again. Both are committed by one load, so they always agree.
+
+The signed rows are stored in buckets of ``transaction_id``. Changes are sent to the buckets
+of their ids, and the stored ledger is read where it lies instead of being shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -16,9 +21,9 @@ from ledgerlens.functions.ledger import CREDIT, DEBIT, side
 from ledgerlens.functions.money import month_index, month_key, typed, zero
 from ledgerlens.model import POSTING_COLUMNS, SCHEMAS
 from ledgerlens.plans.loads import LedgerStore
-from ledgerlens.session import materialize
 
 SIGNED = "signed_postings"
+BUCKETS = 200
 TOTALS = "summary_changes"
 GROUP = ["fiscal_month", "department_id", "account_id", "side"]
 SIGNED_SCHEMA = StructType([*SCHEMAS["postings"].fields, StructField("sign", IntegerType())])
@@ -27,16 +32,28 @@ TOTALS_SCHEMA = (
 )
 
 
-def _signed_rows(store: LedgerStore) -> DataFrame:
-    rows = store.loaded(SIGNED, SIGNED_SCHEMA)
-    return rows if rows is not None else store.spark.createDataFrame([], SIGNED_SCHEMA)
+def _signed_table(store: LedgerStore) -> str:
+    """The name of the table of signed rows, one partition per load; buckets are known to the catalog only."""
+    name = f"{SIGNED}_{uuid.uuid5(uuid.NAMESPACE_URL, store.root).hex}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SIGNED_SCHEMA)
+    folder = f"{store.root}/{SIGNED}".replace("\\", "\\\\").replace("'", "\\'")
+    store.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, load_id string) USING parquet PARTITIONED BY (load_id) "
+        f"CLUSTERED BY (transaction_id) INTO {BUCKETS} BUCKETS LOCATION '{folder}'"
+    )
+    return name
 
 
 def current_postings(store: LedgerStore, ids: DataFrame | None = None) -> DataFrame:
     """The postings as they are now: all, or those with a ``transaction_id`` in ``ids``."""
-    rows = _signed_rows(store)
-    if ids is not None:
-        rows = rows.join(ids.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    loads = [load_id for load_id, tables in store.committed().items() if SIGNED in tables]
+    table = _signed_table(store)
+    if loads:
+        # Other sessions may have written some of them.
+        store.spark.catalog.recoverPartitions(table)
+    rows = store.spark.table(table).where(F.col("load_id").isin(loads or ["none"]))
+    if ids is not None and loads:
+        rows = rows.join(ids.select("transaction_id"), "transaction_id", "left_semi")
     return rows.groupBy(*POSTING_COLUMNS).agg(F.sum("sign").alias("left")).where("left > 0").drop("left")
 
 
@@ -59,13 +76,18 @@ def apply_changes(store: LedgerStore, changes: DataFrame) -> None:
     """
     row = F.struct(*POSTING_COLUMNS)
     now = current_postings(store, changes).select("transaction_id", row.alias("old"))
+    # A merge join brings the changes into the buckets of the ledger, in which they are then written.
     wanted = changes.select("transaction_id", F.when(~F.col("removed"), row).alias("new"))
-    both = wanted.join(now, "transaction_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    both = wanted.join(now.hint("merge"), "transaction_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))
     signs = F.array(F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign")), F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")))
     signed = both.select(F.inline(signs)).where("row IS NOT NULL").select("row.*", "sign")
-    signed = materialize(signed, "posting_changes")
-    if not signed.isEmpty():
-        store.commit({SIGNED: signed, TOTALS: summary_changes(signed)})
+    load_id = store.new_load()
+    table = _signed_table(store)
+    signed.withColumn("load_id", F.lit(load_id)).write.insertInto(table)
+    stored = store.spark.table(table).where(F.col("load_id") == load_id)
+    if not stored.isEmpty():
+        summary_changes(stored).write.parquet(store.folder(load_id, TOTALS))
+        store.mark(load_id, [SIGNED, TOTALS])
 
 
 def read_summary(store: LedgerStore) -> DataFrame:

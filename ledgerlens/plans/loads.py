@@ -60,7 +60,10 @@ class LedgerStore:
         return bool(self._load_paths(name))
 
     def _load_paths(self, name: str) -> list[str]:
-        return [f"{self.root}/_loads/{load_id}/{name}" for load_id, tables in self.committed().items() if name in tables]
+        return [self.folder(load_id, name) for load_id, tables in self.committed().items() if name in tables]
+
+    def folder(self, load_id: str, name: str) -> str:
+        return f"{self.root}/_loads/{load_id}/{name}"
 
     def loaded(self, name: str, schema) -> DataFrame | None:
         """Rows of table ``name`` added by committed loads, or None if there are none."""
@@ -100,13 +103,20 @@ class LedgerStore:
         With ``replaces``, the tables take the place of those in the earlier loads named. The
         single marker makes both happen at once.
         """
-        load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        load_id = self.new_load()
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/_loads/{load_id}/{name}")
-        mark = self.spark.createDataFrame([(load_id, list(tables), replaces or [])], MARKER)
-        mark.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{load_id}")
+            df.write.mode("errorifexists").parquet(self.folder(load_id, name))
+        self.mark(load_id, list(tables), replaces)
         return load_id
 
+    def new_load(self) -> str:
+        return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    def mark(self, load_id: str, names: list[str], replaces: list[str] | None = None) -> None:
+        """Commit a load whose tables are already written to their folders."""
+        mark = self.spark.createDataFrame([(load_id, names, replaces or [])], MARKER)
+        mark.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{load_id}")
+
 
 def max_id(df: DataFrame, col: str) -> int:
     """Largest value of an id column (0 for an empty table): one aggregate value."""

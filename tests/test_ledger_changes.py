@@ -51,6 +51,18 @@ def test_a_group_with_a_total_of_zero_stays(spark):
     assert [tuple(r) for r in corrections.read_summary(store).collect()] == [("2024-01", 1, 1, "DEBIT", 0, 2)]
 
 
+def test_stored_postings_are_found_without_moving_them(spark, capsys):
+    """Only the changes are shuffled, to the buckets of the ledger, however many loads it has."""
+    store = LedgerStore(spark, work_path(spark, "corrections_test"))
+    for start in (0, 50):
+        rows = [(i, dt.date(2024, 1, 1), 1, 1, None, D(i), "DEBIT", None, None) for i in range(start, start + 100)]
+        corrections.apply_changes(store, spark.createDataFrame(rows, SCHEMAS["postings"]).withColumn("removed", F.lit(False)))
+    current = corrections.current_postings(store)
+    assert sorted(r.transaction_id for r in current.collect()) == list(range(150))
+    current.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def _shares_read(rows, column):
     """For each value of ``column``, the share of rows in files whose range includes it."""
     files = rows.groupBy(F.input_file_name()).agg(F.min(column).alias("a"), F.max(column).alias("b"), F.count(F.lit(1)).alias("n")).collect()
