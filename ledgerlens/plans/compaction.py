@@ -41,16 +41,26 @@ def cell(cuts: dict[str, list[int]], halvings: int) -> Column:
     return number
 
 
+def slice_starts(postings: DataFrame, slices: int) -> dict[str, list[int]]:
+    """For each filtered column, the values that cut its rows into ``slices`` of about equal size.
+
+    Rows are counted by value first: there are few dates, departments and accounts beside postings.
+    """
+    shares = F.array(*[F.lit(i / slices) for i in range(1, slices)])
+    found = {}
+    for column in FILTERED:
+        values = postings.groupBy(_number(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        starts = values.agg(F.percentile("value", shares, F.col("rows")).alias("starts")).first()["starts"]
+        found[column] = [math.ceil(start) for start in starts or []]
+    return found
+
+
 def clustered(postings: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """``postings`` with each cell in a partition of its own; slices hold about equal numbers of rows."""
-    count = F.count(F.lit(1)).alias("rows")
-    parts = lambda halvings: F.array(*[F.lit(i / 2**halvings) for i in range(1, 2**halvings)])
-    rows = postings.agg(count).first()["rows"]
+    rows = postings.count()
     halvings = math.ceil(math.log2(max(rows / rows_per_file, 1)) / len(FILTERED))
     halvings = min(max(halvings, MIN_HALVINGS), MAX_HALVINGS)
-    # A few dozen values for each column.
-    found = postings.agg(*[F.percentile_approx(_number(c), parts(halvings), 10_000).alias(c) for c in FILTERED]).first()
-    cuts = {c: found[c] or [] for c in FILTERED}
+    cuts = slice_starts(postings, 2**halvings)
     return postings.repartitionById(2 ** (halvings * len(FILTERED)), cell(cuts, halvings)).sortWithinPartitions(*FILTERED)
 
 

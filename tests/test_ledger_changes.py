@@ -71,6 +71,13 @@ def _shares_read(rows, column):
     return [sum(f.n for f in files if f.a is not None and f.a <= v <= f.b) / total for v in values]
 
 
+def test_slices_hold_equal_numbers_of_rows(spark):
+    rows = [(dt.date(1970, 1, 10), i % 8, None) for i in range(400)]
+    postings = spark.createDataFrame(rows, "transaction_date date, department_id bigint, account_id bigint")
+    starts = compaction.slice_starts(postings, 4)
+    assert starts == {"transaction_date": [9, 9, 9], "department_id": [2, 4, 6], "account_id": []}
+
+
 def test_compaction(spark, ledger, monkeypatch):
     store = LedgerStore(spark, work_path(spark, "compaction_test"))
     assert compaction.compact_postings(store).isEmpty()
